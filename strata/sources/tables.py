@@ -55,6 +55,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
+    """Write `df` partitioned by `column`, replacing the folder.
+
+    The rebalance hint lets adaptive execution split a value holding a large
+    share of the rows over several tasks and merge small values, so neither
+    one huge file nor a file per task per value is written.
+    """
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `df` and return the stored table."""
     write_parquet(df, path)
