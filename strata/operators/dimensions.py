@@ -41,23 +41,44 @@ def attributes_equal(left: str, right: str, attrs: Sequence[str] = SNAPSHOT_ATTR
     return cond
 
 
-def resolve_snapshots(raw: DataFrame) -> DataFrame:
-    """S(d) for every snapshot date: (customer_id, snapshot_date, age, job, marital, education, balance).
+def snapshot_state(raw: DataFrame) -> DataFrame:
+    """Per (customer, date): the largest and smallest attribute tuple among the latest arrivals.
 
-    One aggregate per (customer, date): the largest and the smallest attribute
-    tuple among the rows with the latest arrival. They are equal exactly when
-    those rows agree; otherwise the customer is left out of that date.
+    `hi` is the max of (arrival, attributes) and `lo` the min of (-arrival,
+    attributes), so both pick rows of the latest arrival. States of two sets
+    of rows merge with `merge_snapshot_states`, which lets late and
+    corrected rows be folded in batch by batch.
     """
     attrs = [F.col(a) for a in SNAPSHOT_ATTRIBUTES]
     keyed = normalise_snapshot_text(raw.where(F.col(KEY).isNotNull()))
-    agg = keyed.groupBy(KEY, "snapshot_date").agg(
+    return keyed.groupBy(KEY, "snapshot_date").agg(
         F.max(F.struct(F.unix_micros("ingested_at").alias("t"), *attrs)).alias("hi"),
         F.min(F.struct((-F.unix_micros("ingested_at")).alias("t"), *attrs)).alias("lo"),
     )
+
+
+def merge_snapshot_states(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two snapshot states; associative and commutative."""
+    both = a.select(KEY, "snapshot_date", "hi", "lo").unionByName(b.select(KEY, "snapshot_date", "hi", "lo"))
+    return both.groupBy(KEY, "snapshot_date").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+
+
+def resolved_from_state(state: DataFrame) -> DataFrame:
+    """S(d) rows from a snapshot state: customers whose latest rows agree."""
     agreed = F.lit(True)
     for a in SNAPSHOT_ATTRIBUTES:
         agreed = agreed & F.col(f"hi.{a}").eqNullSafe(F.col(f"lo.{a}"))
-    return agg.where(agreed).select(KEY, "snapshot_date", *[F.col(f"hi.{a}").alias(a) for a in SNAPSHOT_ATTRIBUTES])
+    return state.where(agreed).select(KEY, "snapshot_date", *[F.col(f"hi.{a}").alias(a) for a in SNAPSHOT_ATTRIBUTES])
+
+
+def resolve_snapshots(raw: DataFrame) -> DataFrame:
+    """S(d) for every snapshot date: (customer_id, snapshot_date, age, job, marital, education, balance).
+
+    One aggregate per (customer, date): the largest and the smallest attribute
+    tuple among the rows with the latest arrival. They are equal exactly when
+    those rows agree; otherwise the customer is left out of that date.
+    """
+    return resolved_from_state(snapshot_state(raw))
 
 
 def snapshot_quarantine(raw: DataFrame) -> DataFrame:
