@@ -8,8 +8,12 @@ breaks are quoted with quotes doubled, and padding is never trimmed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.text import strip_spaces
+from strata.schema import EXTRACT_HEADER, INTEGER_COLUMNS
+
 # On reading, the parser reports an unquoted empty field as the null marker
 # and a quoted one as the empty value; with distinct settings the two stay
 # apart. The marker is a control character no writer emits for NULL.
@@ -37,3 +41,22 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str |
     else:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def read_extract_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Land a delimited marketing extract (header named as in the source system) as bronze rows.
+
+    Every field is read as text, `default` is renamed `default_status`, and
+    the integer columns are cast strictly after stripping U+0020, so padding
+    is accepted but a malformed number fails the load instead of turning
+    into NULL. Empty fields, quoted or not, are NULL.
+    """
+    header = T.StructType([T.StructField(c, T.StringType(), True) for c in EXTRACT_HEADER])
+    raw = (
+        spark.read.options(sep=sep, header="true", quote='"', escape='"', mode="FAILFAST", enforceSchema="true",
+                           ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .schema(header)
+        .csv(path)
+    )
+    typed = raw.withColumnsRenamed({"default": "default_status"})
+    return typed.withColumns({c: F.nullif(strip_spaces(c), F.lit("")).cast("int") for c in INTEGER_COLUMNS})
