@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators import dimensions as dims
 from strata.plans.marketing import silver_records
 from strata.schema import RECORD_COLUMNS, SNAPSHOT_ATTRIBUTES
-from strata.sources.tables import read_table, replace_table, table_location, write_parquet
+from strata.sources.tables import fresh_location, read_table, replace_table, table_location, write_parquet
 from strata.sources.versions import VersionedTable
 
 SOURCE = "customer_snapshots"
@@ -85,7 +85,11 @@ def replay_history(spark: SparkSession, raw: DataFrame, location: str, max_merge
     """
     table = VersionedTable(spark, location)
     done = table.applied()
-    snaps = dims.resolve_snapshots(raw)
+    # Resolve every snapshot once into a staged table; each merge then reads
+    # only its own date from it.
+    staged = f"{location}/_resolved"
+    write_parquet(dims.resolve_snapshots(raw), staged)
+    snaps = spark.read.parquet(staged)
     merges = 0
     for d in snapshot_dates(raw):
         label = d.isoformat()
@@ -101,9 +105,13 @@ def replay_history(spark: SparkSession, raw: DataFrame, location: str, max_merge
     return table.read()
 
 
-def scd2_history_replay(spark: SparkSession, base: str) -> DataFrame:
-    """The full Type 2 history, built by merging every snapshot in date order, resumable."""
-    location = table_location(spark, "gold", "dim_customer_history_replay", source_tag(base))
+def scd2_history_replay(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """The full Type 2 history, built by merging every snapshot in date order.
+
+    Passing the `location` of an interrupted run resumes it; without one, the
+    history is rebuilt in a new location.
+    """
+    location = location or fresh_location(spark, "gold", "dim_customer_history_replay", source_tag(base))
     return replay_history(spark, raw_snapshots(spark, base), location)
 
 
