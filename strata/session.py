@@ -27,3 +27,20 @@ def build_session(app_name: str = "strata", master: str | None = None, conf: dic
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024, max_partitions: int = 100_000) -> dict[str, str]:
+    """Partition settings for an input of `input_bytes`, aiming at `partition_bytes` per task.
+
+    Scans split files at `partition_bytes`; shuffles start with enough
+    partitions for the whole input at that size (adaptive execution then
+    merges small ones and splits skewed ones), so no task has to hold more
+    than about one target partition in memory.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
