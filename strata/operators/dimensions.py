@@ -87,28 +87,32 @@ def snapshot_quarantine(raw: DataFrame) -> DataFrame:
     'null_key' for a missing key; within (customer, date), 'superseded' for
     rows older than the latest arrival; among the latest rows, 'conflict' for
     all of them when they disagree, else 'duplicate' for all but one.
+
+    Output rows carry only the key, date, arrival and reason, so rows of one
+    arrival are counted rather than numbered: rows are first aggregated per
+    (customer, date, arrival), compared with the latest arrival of their
+    (customer, date) on those aggregates, and re-expanded to one output row
+    per input row. A heavily repeated key is reduced on the map side and
+    never sorted in one task.
     """
     attrs = F.struct(*[F.col(a) for a in SNAPSHOT_ATTRIBUTES])
-    group = Window.partitionBy(KEY, "snapshot_date")
     norm = normalise_snapshot_text(raw.where(F.col(KEY).isNotNull()))
-    latest_t = F.max("ingested_at").over(group)
-    staged = norm.withColumn("_latest", F.col("ingested_at") == latest_t)
-    staged = staged.withColumns(
-        {
-            "_hi": F.max(F.when(F.col("_latest"), attrs)).over(group),
-            "_lo": F.min(F.when(F.col("_latest"), attrs)).over(group),
-            "_rn": F.row_number().over(group.orderBy(F.col("_latest").desc(), F.col("ingested_at").desc())),
-        }
+    arrivals = norm.groupBy(KEY, "snapshot_date", "ingested_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(attrs).alias("_hi"), F.min(attrs).alias("_lo")
     )
+    latest = arrivals.groupBy(KEY, "snapshot_date").agg(F.max("ingested_at").alias("_latest_at"))
+    joined = arrivals.join(latest, [KEY, "snapshot_date"])
+    is_latest = F.col("ingested_at") == F.col("_latest_at")
     agreed = F.lit(True)
     for a in SNAPSHOT_ATTRIBUTES:
         agreed = agreed & F.col(f"_hi.{a}").eqNullSafe(F.col(f"_lo.{a}"))
-    reason = (
-        F.when(~F.col("_latest"), F.lit("superseded"))
-        .when(~agreed, F.lit("conflict"))
-        .when(F.col("_rn") > 1, F.lit("duplicate"))
+    reason = F.when(~is_latest, F.lit("superseded")).when(~agreed, F.lit("conflict")).otherwise(F.lit("duplicate"))
+    copies = F.when(~is_latest | ~agreed, F.col("_n")).otherwise(F.col("_n") - 1)
+    keyed = (
+        joined.select(KEY, "snapshot_date", "ingested_at", reason.alias("reason"), copies.alias("_copies"))
+        .where(F.col("_copies") > 0)
+        .select(KEY, "snapshot_date", "ingested_at", "reason", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_i"))
     )
-    keyed = staged.withColumn("reason", reason).where(F.col("reason").isNotNull())
     nulls = raw.where(F.col(KEY).isNull()).withColumn("reason", F.lit("null_key"))
     cols = [KEY, "snapshot_date", "ingested_at", "reason"]
     return keyed.select(*cols).unionByName(nulls.select(*cols))
