@@ -1,11 +1,11 @@
 """Keyed upserts and late-tolerant windows over message streams, applied micro-batch by micro-batch.
 
-Each micro-batch is folded into a table kept as immutable versions
-(`VersionedTable`). A version records the micro-batch id it applied, so a
-batch replayed after a restart is recognised and skipped, and a failed
-write never damages the previous version. The fold is a merge that gives
-the same result in any order, so the final table equals the batch
-computation over all messages.
+Each micro-batch is folded into a table by a merge that gives the same
+result in any order and when applied twice, so a batch replayed after a
+restart changes nothing and the final table equals the batch computation
+over all messages. Keyed transaction tables keep a compacted base plus one
+delta per batch (`KeyedTable`); the snapshot state is kept as immutable
+versions (`VersionedTable`) that record the batch they applied.
 """
 
 from __future__ import annotations
@@ -33,13 +33,76 @@ def _fold(table: VersionedTable, batch_id: int, merge) -> None:
     table.commit(merge(table.read()), label)
 
 
-def upsert_transactions(messages: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
+class KeyedTable:
+    """One row per key, kept as a compacted base version plus one delta per micro-batch.
+
+    A micro-batch writes only its own rows, already reduced by `reduce`, as
+    a delta named by its batch id (a replayed batch replaces its delta).
+    Reading reduces the base together with the deltas newer than it; every
+    `compact_every` batches that result becomes the next base version. The
+    reduction must be associative, commutative and idempotent (the latest
+    arrival wins), so the table does not depend on how messages were split
+    into batches, and a batch costs time in proportion to its own size.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, reduce, schema: str, compact_every: int = 8):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.reduce = reduce
+        self.schema = schema
+        self.compact_every = compact_every
+        self.base = VersionedTable(spark, f"{self.root}/base")
+        self.deltas_path = f"{self.root}/deltas"
+
+    def _base(self) -> tuple[DataFrame | None, int]:
+        head = self.base.head()
+        if head is None:
+            return None, -1
+        label = self.base.log().where(F.col("version") == F.lit(head[0])).select("applied").first()[0]
+        return self.spark.read.parquet(head[1]), int(label)
+
+    def _deltas(self, after: int, upto: int | None = None) -> DataFrame:
+        try:
+            deltas = self.spark.read.schema(self.schema + ", batch_id bigint").parquet(self.deltas_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        keep = F.col("batch_id") > F.lit(after)
+        if upto is not None:
+            keep = keep & (F.col("batch_id") <= F.lit(upto))
+        return deltas.where(keep).drop("batch_id")
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        base, merged_upto = self._base()
+        deltas = self._deltas(merged_upto, upto)
+        return self.reduce(deltas if base is None else base.unionByName(deltas))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.reduce(batch).write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, upto: int) -> None:
+        """Make the table as of batch `upto` the new base version (unless the base already covers it)."""
+        if self._base()[1] >= upto:
+            return
+        self.base.commit(self.read(upto), str(upto))
+
+
+TRANSACTION_SCHEMA = (
+    "transaction_id bigint, customer_id bigint, amount double, type string, booked_at timestamp, ingested_at timestamp"
+)
+
+
+def transaction_table(spark: SparkSession, root: str, compact_every: int = 8) -> KeyedTable:
+    """A keyed table of current transactions (latest arrival per transaction_id)."""
+    return KeyedTable(spark, root, txn.latest_transactions, TRANSACTION_SCHEMA, compact_every)
+
+
+def upsert_transactions(messages: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
     """Keep one current row per transaction_id: a later arrival replaces the stored row, ties resolved as in dedup."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _fold(table, batch_id, lambda current: txn.latest_transactions(
-            batch.select(*TRANSACTION_COLUMNS) if current is None else current.unionByName(batch.select(*TRANSACTION_COLUMNS))
-        ))
+        table.write_batch(batch.select(*TRANSACTION_COLUMNS), batch_id)
 
     return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
 
@@ -71,7 +134,7 @@ class DailyWindows:
     def __init__(self, spark: SparkSession, root: str, lateness_micros: int = LATE_WINDOW_MICROS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = VersionedTable(spark, f"{self.root}/current")
+        self.state = transaction_table(spark, f"{self.root}/current")
         self.output_path = f"{self.root}/windows"
         self.lateness = lateness_micros
 
@@ -86,10 +149,7 @@ class DailyWindows:
         return out.drop("closed_by")
 
     def _emit(self, batch_id: int, progress_micros: int | None) -> None:
-        current = self.state.read()
-        if current is None:
-            return
-        totals = daily_type_totals(current)
+        totals = daily_type_totals(self.state.read())
         done = self.emitted(except_batch=batch_id).select("window_start").distinct()
         ready = totals.join(done, "window_start", "left_anti")
         if progress_micros is not None:
@@ -99,8 +159,7 @@ class DailyWindows:
 
     def query(self, messages: DataFrame, checkpoint: str) -> StreamingQuery:
         def apply(batch: DataFrame, batch_id: int) -> None:
-            ok = accepted(batch.select(*TRANSACTION_COLUMNS), self.lateness)
-            _fold(self.state, batch_id, lambda current: txn.latest_transactions(ok if current is None else current.unionByName(ok)))
+            self.state.write_batch(accepted(batch.select(*TRANSACTION_COLUMNS), self.lateness), batch_id)
             progress = batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
             if progress is not None:
                 self._emit(batch_id, progress)

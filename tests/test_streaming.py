@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from strata.operators import cleaning, summaries, transactions as txn
 from strata.operators import dimensions as dims
 from strata.schema import LANDED_COLUMNS, RECORD_COLUMNS
-from strata.sources.versions import VersionedTable
 from strata.streaming import extracts as stream_extracts
 from strata.streaming import records, upserts
 
@@ -61,17 +60,20 @@ def test_running_kpi_counts_each_record_once(spark, landed, tmp_path):
     assert got.average_age == pytest.approx(want.average_age)
 
 
-def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
+def test_keyed_table_replay_and_compaction(spark, small_dir, tmp_path):
     messages = spark.read.parquet(f"{small_dir}/transactions.parquet")
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    def merge(current):
-        return txn.latest_transactions(messages if current is None else current.unionByName(messages))
-
-    upserts._fold(table, 0, merge)
-    upserts._fold(table, 0, merge)
-    assert table.head()[0] == 1
+    table = upserts.transaction_table(spark, str(tmp_path / "t"), compact_every=2)
+    parts = messages.randomSplit([0.3, 0.3, 0.4], seed=1)
+    for i, part in enumerate(parts):
+        table.write_batch(part, i)
+    # Batch 1 is replayed after a restart; batch 2 arrives again as batch 3.
+    table.write_batch(parts[1], 1)
+    table.write_batch(parts[2], 3)
     want = txn.latest_transactions(messages)
-    assert table.read().exceptAll(want).count() == 0 and want.exceptAll(table.read()).count() == 0
+    got = table.read()
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert table.base.head()[0] == 2
 
 
 def test_daily_windows_drop_late_and_emit_once(spark, tmp_path):
