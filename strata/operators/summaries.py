@@ -156,3 +156,60 @@ def month_channel_pivot(silver: DataFrame, channels: Sequence[str] = ("cellular"
     cols = [count_where(yes & (F.col("contact") == F.lit(c))).alias(c) for c in channels]
     cols.append(count_where(yes & (F.col("contact").isNull() | ~known)).alias("other"))
     return silver.groupBy("month").agg(*cols)
+
+
+# ---------------------------------------------------------------------------
+# The six gold summaries as additive partial aggregates, so they can be kept
+# current from new silver rows only: partials of separate batches merge by
+# summing, and the final tables are derived from the merged partials.
+
+GOLD_KEYS: dict[str, str | None] = {
+    "customer_summary": None,
+    "deposit_summary": "y",
+    "job_summary": "job",
+    "education_summary": "education",
+    "marital_summary": "marital",
+    "month_summary": "month",
+}
+
+
+def gold_partials(silver: DataFrame) -> dict[str, DataFrame]:
+    """Additive partial aggregates of the six gold summaries over some silver rows."""
+    yes = F.sum(flag(is_yes("y"))).cast("bigint").alias("subscribed")
+    out = {
+        "customer_summary": silver.agg(
+            F.count(F.lit(1)).alias("rows"), yes,
+            F.sum(F.col("age").cast("bigint")).alias("age_sum"), F.count("age").alias("age_n"),
+            F.sum(F.col("balance").cast("bigint")).alias("balance_sum"), F.count("balance").alias("balance_n"),
+        )
+    }
+    for name, key in GOLD_KEYS.items():
+        if key is not None:
+            out[name] = silver.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), yes)
+    return out
+
+
+def merge_gold_partials(name: str, partials: DataFrame) -> DataFrame:
+    """Sum partial aggregates of one summary (from any number of batches)."""
+    key = GOLD_KEYS[name]
+    measures = [c for c in partials.columns if c != key]
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in measures]
+    return partials.agg(*sums) if key is None else partials.groupBy(key).agg(*sums)
+
+
+def gold_from_partials(name: str, merged: DataFrame) -> DataFrame:
+    """The gold summary from merged partials, with the same columns and values as a full recomputation."""
+    key = GOLD_KEYS[name]
+    if key is None:
+        some = F.col("rows") > 0
+        return merged.select(
+            F.col("rows").alias("total_customers"),
+            F.when(some, F.col("subscribed")).alias("subscribed_customers"),
+            F.when(F.col("age_n") > 0, F.col("age_sum") / F.col("age_n")).cast("double").alias("average_age"),
+            F.when(F.col("balance_n") > 0, F.col("balance_sum") / F.col("balance_n")).cast("double").alias("average_balance"),
+            F.when(F.col("balance_n") > 0, F.col("balance_sum")).alias("total_balance"),
+        )
+    cols = [key, F.col("rows").alias("total_customers")]
+    if name == "month_summary":
+        cols.append(F.col("subscribed").alias("subscribed_customers"))
+    return merged.select(*cols)

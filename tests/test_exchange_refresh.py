@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from strata.operators import cleaning
+from strata.operators import cleaning, summaries
 from strata.plans import customers, exchange, extracts, marketing, payments, refresh
 from strata.schema import LANDED_COLUMNS, RECORD_COLUMNS
+from strata.sources.tables import fresh_location
 
 
 def same_multiset(a, b):
@@ -58,6 +59,29 @@ def test_incremental_silver_equals_full(spark, odd_dir):
     same_multiset(got.select(*RECORD_COLUMNS), marketing.silver_records(spark, odd_dir))
 
 
+def test_incremental_gold_equals_full(spark, odd_dir):
+    records = marketing.landed_records(spark, odd_dir)
+    state = refresh.IncrementalSilver(spark, fresh_location(spark, "incremental-test"))
+    cut = records.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
+    state.run(records, cut)
+    state.run(records)
+    state.run(records)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.select(*RECORD_COLUMNS).schema.fields)
+    silver = marketing.silver_records(spark, odd_dir)
+    full = {
+        "customer_summary": summaries.kpi_summary(silver),
+        "deposit_summary": summaries.segment_summary(silver, "y"),
+        "job_summary": summaries.segment_summary(silver, "job"),
+        "education_summary": summaries.segment_summary(silver, "education"),
+        "marital_summary": summaries.segment_summary(silver, "marital"),
+        "month_summary": summaries.segment_summary(silver, "month", with_subscribers=True),
+    }
+    for name, want in full.items():
+        got = state.gold(name, schema)
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
+
+
 def test_medallion_refresh(spark, small_dir):
     got = dict(refresh.medallion_refresh(spark, small_dir).collect())
     assert len(got) == 11
