@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import dimensions as dims
 from strata.plans.marketing import silver_records
-from strata.schema import RECORD_COLUMNS, SNAPSHOT_ATTRIBUTES
+from strata.schema import SNAPSHOT_ATTRIBUTES
 from strata.sources.tables import fresh_location, read_table, replace_table, table_location, write_parquet
 from strata.sources.versions import VersionedTable
 

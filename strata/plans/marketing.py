@@ -9,7 +9,6 @@ DuckDB over the source tables; the test suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import cleaning, quality, summaries
 from strata.schema import LANDED_COLUMNS, RECORD_COLUMNS

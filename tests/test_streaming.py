@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import cleaning, summaries, transactions as txn
 from strata.operators import dimensions as dims
-from strata.schema import LANDED_COLUMNS, RECORD_COLUMNS
+from strata.schema import LANDED_COLUMNS
 from strata.streaming import extracts as stream_extracts
 from strata.streaming import records, upserts
 
