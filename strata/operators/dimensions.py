@@ -57,10 +57,15 @@ def snapshot_state(raw: DataFrame) -> DataFrame:
     )
 
 
+def reduce_snapshot_states(states: DataFrame) -> DataFrame:
+    """One state row per (customer, date) from any number of partial states; associative, commutative, idempotent."""
+    return states.groupBy(KEY, "snapshot_date").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+
+
 def merge_snapshot_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two snapshot states; associative and commutative."""
-    both = a.select(KEY, "snapshot_date", "hi", "lo").unionByName(b.select(KEY, "snapshot_date", "hi", "lo"))
-    return both.groupBy(KEY, "snapshot_date").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+    """Combine two snapshot states."""
+    cols = [KEY, "snapshot_date", "hi", "lo"]
+    return reduce_snapshot_states(a.select(*cols).unionByName(b.select(*cols)))
 
 
 def resolved_from_state(state: DataFrame) -> DataFrame:

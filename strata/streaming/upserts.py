@@ -3,9 +3,8 @@
 Each micro-batch is folded into a table by a merge that gives the same
 result in any order and when applied twice, so a batch replayed after a
 restart changes nothing and the final table equals the batch computation
-over all messages. Keyed transaction tables keep a compacted base plus one
-delta per batch (`KeyedTable`); the snapshot state is kept as immutable
-versions (`VersionedTable`) that record the batch they applied.
+over all messages. Keyed tables keep a compacted base version plus one
+delta per batch (`KeyedTable`), so a batch writes only what it changed.
 """
 
 from __future__ import annotations
@@ -26,13 +25,6 @@ LATE_WINDOW_MICROS = 48 * MICROS_PER_HOUR
 WINDOW_SCHEMA = "window_start timestamp, type string, txn_count bigint, total_amount double"
 
 
-def _fold(table: VersionedTable, batch_id: int, merge) -> None:
-    label = f"batch-{batch_id}"
-    if label in table.applied():
-        return
-    table.commit(merge(table.read()), label)
-
-
 class KeyedTable:
     """One row per key, kept as a compacted base version plus one delta per micro-batch.
 
@@ -172,27 +164,60 @@ class DailyWindows:
         return self.emitted()
 
 
+def _latest_change(rows: DataFrame) -> DataFrame:
+    """Per customer, the dimension row written by the latest micro-batch."""
+    payload = [c for c in rows.columns if c not in (dims.KEY, "_batch")]
+    latest = F.max(F.struct("_batch", *[F.col(c) for c in payload])).alias("_last")
+    return rows.groupBy(dims.KEY).agg(latest).select(dims.KEY, *[F.col(f"_last.{c}").alias(c) for c in ["_batch", *payload]])
+
+
+SNAPSHOT_STATE_SCHEMA = (
+    "customer_id bigint, snapshot_date date, "
+    "hi struct<t:bigint,age:int,job:string,marital:string,education:string,balance:int>, "
+    "lo struct<t:bigint,age:int,job:string,marital:string,education:string,balance:int>"
+)
+DIMENSION_CHANGE_SCHEMA = (
+    "customer_id bigint, _batch bigint, _present boolean, age int, job string, marital string, education string, "
+    "balance int, first_snapshot_date date, last_snapshot_date date"
+)
+
+
 class SnapshotUpserts:
     """The cumulative Type 1 customer dimension kept current from a snapshot row stream.
 
     Rows without a key go to the quarantine. Keyed rows are folded into a
     per (customer, date) state that resolves late and corrected rows exactly
-    as a batch resolution would; the dimension is then re-derived from the
-    state, so its rows equal the batch upsert over all rows seen.
+    as a batch resolution would. Each micro-batch then recomputes the
+    dimension rows of the customers it touched, from their state only, and
+    upserts them by customer_id; a customer left with no resolved snapshot
+    is marked removed. State and dimension are keyed tables (a compacted
+    base plus per-batch deltas), so a batch writes only what it changed and
+    a replayed batch changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = VersionedTable(spark, f"{self.root}/state")
-        self.dimension = VersionedTable(spark, f"{self.root}/dimension")
+        self.state = KeyedTable(spark, f"{self.root}/state", dims.reduce_snapshot_states, SNAPSHOT_STATE_SCHEMA, compact_every)
+        self.changes = KeyedTable(spark, f"{self.root}/dimension", _latest_change, DIMENSION_CHANGE_SCHEMA, compact_every)
         self.quarantine_path = f"{self.root}/quarantine"
 
-    def query(self, rows: DataFrame, checkpoint: str) -> StreamingQuery:
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            batch.where(F.col(dims.KEY).isNull()).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
-            incoming = dims.snapshot_state(batch)
-            _fold(self.state, batch_id, lambda current: incoming if current is None else dims.merge_snapshot_states(current, incoming))
-            _fold(self.dimension, batch_id, lambda _: dims.latest_per_customer(dims.resolved_from_state(self.state.read())))
+    def dimension(self) -> DataFrame:
+        """The current dimension: one row per customer seen in any resolved snapshot."""
+        return self.changes.read().where(F.col("_present")).select(*dims.UPSERT_COLUMNS)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch.where(F.col(dims.KEY).isNull()).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
+        self.state.write_batch(dims.snapshot_state(batch), batch_id)
+        touched = batch.where(F.col(dims.KEY).isNotNull()).select(dims.KEY).distinct()
+        state = self.state.read(upto=batch_id).join(touched, dims.KEY, "left_semi")
+        rows = dims.latest_per_customer(dims.resolved_from_state(state))
+        changes = touched.join(rows, dims.KEY, "left").select(
+            dims.KEY, F.lit(batch_id).cast("bigint").alias("_batch"),
+            F.col("last_snapshot_date").isNotNull().alias("_present"),
+            *[c for c in dims.UPSERT_COLUMNS if c != dims.KEY],
+        )
+        self.changes.write_batch(changes, batch_id)
 
-        return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
+    def query(self, rows: DataFrame, checkpoint: str) -> StreamingQuery:
+        return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._apply).trigger(availableNow=True).start()

@@ -100,13 +100,17 @@ def test_daily_windows_drop_late_and_emit_once(spark, tmp_path):
 def test_snapshot_stream_equals_batch_upsert(spark, small_dir, tmp_path):
     snaps = spark.read.parquet(f"{small_dir}/customer_snapshots.parquet")
     landing, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
-    dim = upserts.SnapshotUpserts(spark, str(tmp_path / "dim"))
-    waves = snaps.randomSplit([0.5, 0.5], seed=5)
-    for i, wave in enumerate(waves):
-        land(wave, landing, f"wave{i}", str(tmp_path))
-        records.run_until_drained(dim.query(records.file_stream(spark, landing, snaps.schema), ckpt))
+    dim = upserts.SnapshotUpserts(spark, str(tmp_path / "dim"), compact_every=2)
+    # Random parts spread corrections, duplicates and late rows over five batches.
+    parts = snaps.randomSplit([0.2] * 5, seed=5)
+    for i, part in enumerate(parts[:3]):
+        land(part, landing, f"part{i}", str(tmp_path))
+    records.run_until_drained(dim.query(records.file_stream(spark, landing, snaps.schema), ckpt))
+    for i, part in enumerate(parts[3:], start=3):
+        land(part, landing, f"part{i}", str(tmp_path))
+    records.run_until_drained(dim.query(records.file_stream(spark, landing, snaps.schema), ckpt))
     want = dims.latest_per_customer(dims.resolve_snapshots(snaps))
-    got = dim.dimension.read()
+    got = dim.dimension()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(dim.quarantine_path).count() == snaps.where("customer_id IS NULL").count()
 
