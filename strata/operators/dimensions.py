@@ -322,18 +322,23 @@ def with_surrogate_key(df: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, n
 
     The hash is SHA-256 of the row as JSON with NULLs written out, so NULL
     differs from every value and column position counts. Identical rows are
-    counted with a partial aggregate and re-expanded in chunks of `chunk`
-    occurrences, so a hugely repeated row is spread over many tasks instead
-    of being numbered inside one.
+    counted with a partial aggregate and re-expanded with their occurrence
+    numbers. A row repeated more than `chunk` times is split into chunks that
+    are spread over tasks before expanding, so it is never numbered inside
+    one task; only those rows' chunks are reshuffled.
     """
     content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
     groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    chunks = groups.select(
+    small = groups.where(F.col("_copies") <= chunk).select(
+        *columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_occurrence")
+    )
+    chunks = groups.where(F.col("_copies") > chunk).select(
         "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(chunk)).cast("int"))).alias("_chunk")
     ).repartition("_chunk", *columns)
     first = F.col("_chunk") * F.lit(chunk) + F.lit(1)
     last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * F.lit(chunk))
-    numbered = chunks.select("*", F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"))).alias("_occurrence"))
+    large = chunks.select(*columns, F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"))).alias("_occurrence"))
+    numbered = small.unionByName(large)
     key = F.concat_ws("-", content, F.col("_occurrence").cast("string"))
     return numbered.select(key.alias(name), *columns)
 

@@ -108,3 +108,18 @@ def test_surrogate_keys_unique_and_stable(spark, odd_dir):
     b = c.surrogate_customer_key(spark, odd_dir).repartition(3)
     assert a.exceptAll(b).count() == 0
     assert a.count() == c.silver_records(spark, odd_dir).count()
+
+
+def test_surrogate_keys_for_heavily_repeated_rows(spark):
+    from strata.schema import RECORD_SCHEMA
+    # Made-up records: one repeated 10 times, another 3 times, one NULL-only row.
+    rows = [(30, "a", None, "b", "no", 1, "y", "n", "c", 1, "may", 2, 3, -1, 0, "u", "no")] * 10
+    rows += [(None,) * 17] * 3 + [(31, "a", None, "b", "no", 1, "y", "n", "c", 1, "may", 2, 3, -1, 0, "u", "no")]
+    df = spark.createDataFrame(rows, RECORD_SCHEMA)
+    keyed = dims.with_surrogate_key(df, chunk=4).collect()
+    keys = [r.customer_key for r in keyed]
+    assert len(keys) == 14 and len(set(keys)) == 14
+    suffixes = sorted(int(k.rsplit("-", 1)[1]) for k in keys if k.startswith(keyed[0].customer_key.rsplit("-", 1)[0]))
+    assert suffixes in (list(range(1, 11)), [1, 2, 3], [1])
+    again = {r.customer_key for r in dims.with_surrogate_key(df.repartition(5), chunk=3).collect()}
+    assert again == set(keys)
