@@ -267,37 +267,52 @@ def as_of(snapshots: DataFrame, instant: dt.datetime) -> DataFrame:
 def snapshot_diff(snapshots: DataFrame, raw: DataFrame) -> DataFrame:
     """Per snapshot date but the first: new, changed, unchanged and absent customers against the previous date.
 
-    The previous date is the previous snapshot_date of the raw table. The
-    previous snapshot is re-keyed to the date that follows it and joined
-    with the current one on (customer, date), so all dates compare in one join.
+    The previous date is the previous snapshot_date of the raw table. One
+    window per customer over their own dates gives, for each resolved row,
+    the customer's previous and next dates and previous attributes; set
+    against the table's calendar of dates, each row adds to the counts of its
+    own date (new, changed or unchanged) and, when the customer is missing
+    from the next table date, to that date's absent count. No self-join.
     """
-    dates = raw.select("snapshot_date").distinct()
-    following = dates.select(
-        F.col("snapshot_date").alias("_p"), F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("_d")
-    ).where(F.col("_d").isNotNull())
-    prev = (
-        snapshots.join(following, snapshots["snapshot_date"] == following["_p"])
-        .select(F.col(KEY).alias(f"p_{KEY}"), F.col("_d").alias("p_date"), *[F.col(a).alias(f"p_{a}") for a in SNAPSHOT_ATTRIBUTES])
-    )
-    cur = snapshots.select(F.col(KEY).alias(f"c_{KEY}"), F.col("snapshot_date").alias("c_date"), *[F.col(a).alias(f"c_{a}") for a in SNAPSHOT_ATTRIBUTES])
-    joined = cur.join(prev, (cur[f"c_{KEY}"] == prev[f"p_{KEY}"]) & (cur["c_date"] == prev["p_date"]), "full_outer")
-    in_c = F.col(f"c_{KEY}").isNotNull()
-    in_p = F.col(f"p_{KEY}").isNotNull()
-    same = attributes_equal("c_", "p_")
-    counts = (
-        joined.withColumn("snapshot_date", F.coalesce("c_date", "p_date"))
-        .groupBy("snapshot_date")
-        .agg(
-            F.count_if(in_c & ~in_p).cast("bigint").alias("new_keys"),
-            F.count_if(in_c & in_p & ~same).cast("bigint").alias("changed_keys"),
-            F.count_if(in_c & in_p & same).cast("bigint").alias("unchanged_keys"),
-            F.count_if(~in_c & in_p).cast("bigint").alias("absent_keys"),
-        )
+    by_date = Window.orderBy("snapshot_date")
+    calendar = raw.select("snapshot_date").distinct().select(
+        "snapshot_date",
+        F.lag("snapshot_date").over(by_date).alias("_table_prev"),
+        F.lead("snapshot_date").over(by_date).alias("_table_next"),
     )
-    # Every date but the first appears, even when neither side has a customer.
-    later = following.select(F.col("_d").alias("snapshot_date"))
+    per_customer = Window.partitionBy(KEY).orderBy("snapshot_date")
+    marked = snapshots.select(
+        "*",
+        F.lag("snapshot_date").over(per_customer).alias("_own_prev"),
+        F.lead("snapshot_date").over(per_customer).alias("_own_next"),
+        *[F.lag(a).over(per_customer).alias(f"p_{a}") for a in SNAPSHOT_ATTRIBUTES],
+    ).join(calendar, "snapshot_date")
+    compared = F.col("_table_prev").isNotNull()
+    was_there = compared & F.coalesce(F.col("_own_prev") == F.col("_table_prev"), F.lit(False))
+    same = attributes_equal("", "p_")
+    leaves = F.col("_table_next").isNotNull() & ~F.coalesce(F.col("_own_next") == F.col("_table_next"), F.lit(False))
+    one = F.lit(1).cast("bigint")
     zero = F.lit(0).cast("bigint")
-    return later.join(counts, "snapshot_date", "left").select(
+
+    def contribution(date: Column, new: Column, changed: Column, unchanged: Column, absent: Column) -> Column:
+        return F.struct(date.alias("d"), new.alias("n"), changed.alias("c"), unchanged.alias("u"), absent.alias("a"))
+
+    here = contribution(
+        F.col("snapshot_date"),
+        F.when(compared & ~was_there, one).otherwise(zero),
+        F.when(was_there & ~same, one).otherwise(zero),
+        F.when(was_there & same, one).otherwise(zero),
+        zero,
+    )
+    gone = contribution(F.col("_table_next"), zero, zero, zero, F.when(leaves, one).otherwise(zero))
+    parts = marked.select(F.explode(F.array(here, gone)).alias("x")).select("x.*").where(F.col("d").isNotNull())
+    counts = parts.groupBy("d").agg(
+        F.sum("n").alias("new_keys"), F.sum("c").alias("changed_keys"),
+        F.sum("u").alias("unchanged_keys"), F.sum("a").alias("absent_keys"),
+    )
+    # Every date but the first appears, even when no customer is resolved on either side.
+    later = calendar.where(F.col("_table_prev").isNotNull()).select("snapshot_date")
+    return later.join(counts, later["snapshot_date"] == counts["d"], "left").select(
         "snapshot_date",
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("new_keys", "changed_keys", "unchanged_keys", "absent_keys")],
     )

@@ -130,21 +130,19 @@ def known_customers(snapshots: DataFrame) -> DataFrame:
 def orphans(current: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Transactions whose customer appears in no snapshot row.
 
-    The orphan customers are found on per-customer aggregates first (one row
-    per customer on each side, so no skew), and only then matched back to
-    the transactions; adaptive execution splits a hot customer's partition
-    if it is an orphan.
+    One anti-join against the distinct known customer ids: adaptive
+    execution broadcasts that set when its measured size allows, and
+    otherwise splits the partition of a hot customer on the transaction side.
     """
-    txn_customers = current.select("customer_id").distinct()
-    orphan_ids = txn_customers.join(known_customers(snapshots), "customer_id", "left_anti")
-    return current.join(orphan_ids, "customer_id", "left_semi").select(*TRANSACTION_COLUMNS)
+    return current.join(known_customers(snapshots), "customer_id", "left_anti").select(*TRANSACTION_COLUMNS)
 
 
 def quality_report(messages: DataFrame, snapshots: DataFrame, late_after_micros: int = LATE_AFTER_MICROS) -> DataFrame:
     """One row of counts over raw messages; nothing is dropped.
 
-    Rows are first grouped by full content, so every row-level count is a sum
-    of group sizes; ids and customers are counted on their own aggregates.
+    The messages are scanned and shuffled once, grouped by full content;
+    every count is then a sum of group sizes, including the per-id and
+    per-customer counts, which re-aggregate those (already reduced) groups.
     """
     zero = F.lit(0).cast("bigint")
     norm_type = normalise("type")
@@ -163,12 +161,12 @@ def quality_report(messages: DataFrame, snapshots: DataFrame, late_after_micros:
         weighted(micros_between("ingested_at", "booked_at") > F.lit(late_after_micros)).alias("late_rows"),
     )
     repeated = (
-        messages.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"))
+        groups.groupBy("transaction_id").agg(F.sum("copies").alias("n"))
         .agg(count_where(F.col("n") > 1).alias("repeated_ids"))
     )
-    per_customer = messages.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    flagged = per_customer.join(known_customers(snapshots).withColumn("known", F.lit(True)), "customer_id", "left")
-    orphan_rows = flagged.agg(F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), zero).alias("orphan_rows"))
+    per_customer = groups.groupBy("customer_id").agg(F.sum("copies").alias("n"))
+    unknown = per_customer.join(known_customers(snapshots), "customer_id", "left_anti")
+    orphan_rows = unknown.agg(F.coalesce(F.sum("n"), zero).cast("bigint").alias("orphan_rows"))
     # Each side is a one-row aggregate, so the cross product is one row.
     return (
         row_counts.crossJoin(repeated).crossJoin(orphan_rows)
