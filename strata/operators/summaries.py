@@ -158,6 +158,25 @@ def month_channel_pivot(silver: DataFrame, channels: Sequence[str] = ("cellular"
     return silver.groupBy("month").agg(*cols)
 
 
+def balance_band(balance: str | F.Column = "balance") -> F.Column:
+    """Balance band: 'negative', 'zero', '1-999', '1000-9999' or '10000+'; NULL balance gives NULL."""
+    b = F.col(balance) if isinstance(balance, str) else balance
+    return (
+        F.when(b < 0, F.lit("negative"))
+        .when(b == 0, F.lit("zero"))
+        .when(b < 1000, F.lit("1-999"))
+        .when(b < 10000, F.lit("1000-9999"))
+        .when(b.isNotNull(), F.lit("10000+"))
+    )
+
+
+def job_balance_bands(silver: DataFrame) -> DataFrame:
+    """Rows and subscribers per job and balance band, to size campaign target groups."""
+    return silver.withColumn("balance_band", balance_band("balance")).groupBy("job", "balance_band").agg(
+        F.count(F.lit(1)).alias("total_customers"), subscribed().alias("subscribed_customers")
+    )
+
+
 # ---------------------------------------------------------------------------
 # The six gold summaries as additive partial aggregates, so they can be kept
 # current from new silver rows only: partials of separate batches merge by

@@ -139,6 +139,11 @@ def month_channel_pivot(spark: SparkSession, base: str) -> DataFrame:
     return summaries.month_channel_pivot(silver_records(spark, base))
 
 
+def job_balance_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Silver rows and subscribers per job and balance band."""
+    return summaries.job_balance_bands(silver_records(spark, base))
+
+
 def validate_records(spark: SparkSession, base: str) -> DataFrame:
     """Tag silver rows with broken rules; store valid and flagged rows as separate tables."""
     tagged_path = table_location(spark, "silver", "customer_tagged")
@@ -317,6 +322,15 @@ SELECT month,
 FROM silver GROUP BY month
 """
 
+JOB_BALANCE_BANDS_SQL = SILVER_SQL + """
+SELECT job,
+       CASE WHEN balance < 0 THEN 'negative' WHEN balance = 0 THEN 'zero' WHEN balance < 1000 THEN '1-999'
+            WHEN balance < 10000 THEN '1000-9999' WHEN balance IS NOT NULL THEN '10000+' END AS balance_band,
+       count(*)::BIGINT AS total_customers,
+       count(*) FILTER (WHERE y = 'yes')::BIGINT AS subscribed_customers
+FROM silver GROUP BY 1, 2
+"""
+
 VALIDATE_RECORDS_SQL = SILVER_SQL + """
 SELECT *, list_filter([CASE WHEN age IS NULL THEN 'null_age' END,
                        CASE WHEN job IS NULL THEN 'null_job' END,

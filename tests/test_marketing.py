@@ -26,6 +26,7 @@ CASES = [
     (m.contact_channel_summary, m.CONTACT_CHANNEL_SUMMARY_SQL),
     (m.segment_shares, m.SEGMENT_SHARES_SQL),
     (m.month_channel_pivot, m.MONTH_CHANNEL_PIVOT_SQL),
+    (m.job_balance_bands, m.JOB_BALANCE_BANDS_SQL),
     (m.validate_records, m.VALIDATE_RECORDS_SQL),
     (m.table_profile, m.TABLE_PROFILE_SQL),
 ]
