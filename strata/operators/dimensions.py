@@ -318,6 +318,24 @@ def snapshot_diff(snapshots: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def departures(snapshots: DataFrame, raw: DataFrame) -> DataFrame:
+    """Customers present in a resolved snapshot and missing from the next snapshot date, with their last attributes.
+
+    One row per departure: customer_id, the five attributes and
+    last_snapshot_date from the snapshot they were last in, and left_on,
+    the next snapshot date of the table. A customer who returns later and
+    leaves again appears once per departure.
+    """
+    by_date = Window.orderBy("snapshot_date")
+    calendar = raw.select("snapshot_date").distinct().select(
+        "snapshot_date", F.lead("snapshot_date").over(by_date).alias("left_on")
+    )
+    own_next = F.lead("snapshot_date").over(Window.partitionBy(KEY).orderBy("snapshot_date"))
+    marked = snapshots.select("*", own_next.alias("_own_next")).join(calendar, "snapshot_date")
+    gone = F.col("left_on").isNotNull() & ~F.coalesce(F.col("_own_next") == F.col("left_on"), F.lit(False))
+    return marked.where(gone).select(KEY, *SNAPSHOT_ATTRIBUTES, F.col("snapshot_date").alias("last_snapshot_date"), "left_on")
+
+
 def balance_changes(snapshots: DataFrame) -> DataFrame:
     """Each customer's balance per snapshot with the previous snapshot's date, balance and the change."""
     w = Window.partitionBy(KEY).orderBy("snapshot_date")

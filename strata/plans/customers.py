@@ -140,6 +140,12 @@ def snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     return dims.snapshot_diff(dims.resolve_snapshots(raw), raw)
 
 
+def customer_departures(spark: SparkSession, base: str) -> DataFrame:
+    """Customers who drop out of the monthly snapshots, with the date they left and their last attributes."""
+    raw = raw_snapshots(spark, base)
+    return dims.departures(dims.resolve_snapshots(raw), raw)
+
+
 def customer_as_of(spark: SparkSession, base: str, instant: dt.datetime = DEFAULT_POINT_IN_TIME) -> DataFrame:
     return dims.as_of(resolved_snapshots(spark, base), instant)
 
@@ -243,6 +249,16 @@ FROM resolved
 QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY customer_id)
 """
 
+CUSTOMER_DEPARTURES_SQL = RESOLVED_SQL + """
+, dates AS (SELECT snapshot_date, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS left_on
+            FROM (SELECT DISTINCT snapshot_date FROM customer_snapshots))
+SELECT r.customer_id, r.age, r.job, r.marital, r.education, r.balance,
+       r.snapshot_date AS last_snapshot_date, d.left_on
+FROM resolved r JOIN dates d USING (snapshot_date)
+WHERE d.left_on IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM resolved n WHERE n.customer_id = r.customer_id AND n.snapshot_date = d.left_on)
+"""
+
 CUSTOMER_AS_OF_SQL = RESOLVED_SQL + """
 SELECT customer_id, age, job, marital, education, balance, snapshot_date
 FROM resolved WHERE CAST(snapshot_date AS TIMESTAMP) <= TIMESTAMP '2024-07-01 00:00:00'

@@ -17,6 +17,7 @@ CASES = [
     (c.scd2_history_replay, c.HISTORY_REPLAY_SQL),
     (c.dim_customer_upsert, c.DIM_CUSTOMER_UPSERT_SQL),
     (c.customer_as_of, c.CUSTOMER_AS_OF_SQL),
+    (c.customer_departures, c.CUSTOMER_DEPARTURES_SQL),
     (c.balance_month_over_month, c.BALANCE_MONTH_OVER_MONTH_SQL),
     (c.snapshot_diff, c.SNAPSHOT_DIFF_SQL),
     (c.snapshot_validation, c.SNAPSHOT_VALIDATION_SQL),
@@ -123,3 +124,9 @@ def test_surrogate_keys_for_heavily_repeated_rows(spark):
     assert suffixes in (list(range(1, 11)), [1, 2, 3], [1])
     again = {r.customer_key for r in dims.with_surrogate_key(df.repartition(5), chunk=3).collect()}
     assert again == set(keys)
+
+
+def test_departures_match_absent_counts(spark, odd_dir):
+    per_date = {r.left_on: r["count"] for r in c.customer_departures(spark, odd_dir).groupBy("left_on").count().collect()}
+    absent = {r.snapshot_date: r.absent_keys for r in c.snapshot_diff(spark, odd_dir).collect()}
+    assert {d: n for d, n in absent.items() if n} == per_date
