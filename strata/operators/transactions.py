@@ -100,6 +100,21 @@ def top_customers(current: DataFrame, n: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("volume_rank"), "customer_id", "txn_count", "total_amount")
 
 
+def daily_running_totals(current: DataFrame) -> DataFrame:
+    """Per customer and UTC booking day: transactions, the day's total amount and the running total to that day.
+
+    Amounts are summed as delivered (NULL amounts count as transactions but
+    add nothing). The rows are aggregated per (customer, day) first, so the
+    running-total window sees at most one row per customer and day, however
+    many transactions a hot customer makes.
+    """
+    days = current.withColumn("booked_date", utc_date("booked_at")).groupBy("customer_id", "booked_date").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("day_amount")
+    )
+    upto = Window.partitionBy("customer_id").orderBy("booked_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("customer_id", "booked_date", "txn_count", "day_amount", F.sum("day_amount").over(upto).alias("running_amount"))
+
+
 def late_arrivals(messages: DataFrame, late_after_micros: int = LATE_AFTER_MICROS) -> DataFrame:
     """Per UTC booking day: transactions, those first arriving more than 48 hours late, largest lag.
 

@@ -43,6 +43,11 @@ def top_customers_by_volume(spark: SparkSession, base: str, n: int = 100) -> Dat
     return txn.top_customers(current_transactions(spark, base), n)
 
 
+def transactions_daily_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer and booking day: current transactions, the day's amount and the running amount."""
+    return txn.daily_running_totals(current_transactions(spark, base))
+
+
 def late_transaction_report(spark: SparkSession, base: str) -> DataFrame:
     return txn.late_arrivals(messages(spark, base))
 
@@ -121,6 +126,18 @@ FROM cur GROUP BY customer_id
 ORDER BY volume_rank LIMIT 100
 """
 
+TRANSACTIONS_DAILY_BALANCE_SQL = CURRENT_SQL + """
+, days AS (
+  SELECT customer_id, CAST(timezone('UTC', booked_at) AS DATE) AS booked_date,
+         count(*)::BIGINT AS txn_count, sum(amount) AS day_amount
+  FROM cur GROUP BY 1, 2
+)
+SELECT customer_id, booked_date, txn_count, day_amount,
+       sum(day_amount) OVER (PARTITION BY customer_id ORDER BY booked_date
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_amount
+FROM days
+"""
+
 LATE_TRANSACTION_REPORT_SQL = """
 WITH first AS (
   SELECT transaction_id, min(ingested_at) AS arrived_at,

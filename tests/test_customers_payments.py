@@ -27,6 +27,7 @@ CASES = [
     (p.customer_transaction_totals, p.CUSTOMER_TRANSACTION_TOTALS_SQL),
     (p.top_customers_by_volume, p.TOP_CUSTOMERS_BY_VOLUME_SQL),
     (p.late_transaction_report, p.LATE_TRANSACTION_REPORT_SQL),
+    (p.transactions_daily_balance, p.TRANSACTIONS_DAILY_BALANCE_SQL),
     (p.orphan_transactions, p.ORPHAN_TRANSACTIONS_SQL),
     (p.transactions_quality_report, p.TRANSACTIONS_QUALITY_REPORT_SQL),
     (p.approx_heavy_customers, p.APPROX_HEAVY_CUSTOMERS_SQL),
