@@ -4,8 +4,10 @@ Messages may be retried (same id and content) or corrected (same id, a
 later arrival). `latest_transactions` keeps one current row per id; every
 other operator here works from that or from the raw messages. Customer
 activity is heavily skewed (one customer may hold a large share of all
-rows), so per-customer work always aggregates before it joins: partial
-aggregation collapses the hot customer on the map side.
+rows), so per-customer work aggregates before it joins or windows where it
+can: partial aggregation collapses the hot customer on the map side. The
+one join of raw rows with a customer set (orphans) is an anti-join that
+adaptive execution broadcasts or splits by measured size.
 """
 
 from __future__ import annotations
