@@ -89,14 +89,14 @@ class Network:
         return float(1 / (1 + np.exp(-np.clip(features @ self.top + self.offset[0], -30, 30))))
 
 
-def train(texts: list[bytes], labels: list[int], rounds: int = 8, batch: int = 32, rate: float = 0.01, seed: int = 0) -> Network:
+def train(texts: list[bytes], labels: list[int], steps: int = 600, batch: int = 32, rate: float = 0.01, seed: int = 0) -> Network:
     """Fit the network by Adam on the logistic loss; gradients reach the filters through each text's largest chunks."""
     net, random = Network(seed), np.random.default_rng(seed)
     data = [np.frombuffer(t if len(t) >= WIDTH else t + b" " * (WIDTH - len(t)), np.uint8) for t in texts]
     first = [np.zeros_like(p) for p in net.parameters()]
     second = [np.zeros_like(p) for p in net.parameters()]
     step = 0
-    for epoch in range(rounds):
+    while data and step < steps:
         order = random.permutation(len(data))
         for low in range(0, len(order), batch):
             tables, gradients = net.tables(), [np.zeros_like(p) for p in net.parameters()]
@@ -109,7 +109,7 @@ def train(texts: list[bytes], labels: list[int], rounds: int = 8, batch: int = 3
                 gradients[3] += error
                 _into_filters(net, data[i], tables, best, error * net.top[:FILTERS], gradients)
             step += 1
-            pace = rate * (1 - epoch / rounds)
+            pace = rate * max(0.0, 1 - step / steps)
             for p, g, m, v in zip(net.parameters(), gradients, first, second):
                 g /= len(rows)
                 m += 0.1 * (g - m)
