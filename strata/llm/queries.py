@@ -6,11 +6,12 @@ Each takes the session and the folder and returns one row per document, page or
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import archive, contamination, fingerprints, language, pieces, quality
+from strata.llm import archive, contamination, fingerprints, language, maxent, neighbours, pieces, quality, repeats, suffixes
 from strata.llm.batches import fold
 from strata.sources.tables import fresh_location, read_table
 
@@ -68,3 +69,28 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and their likeness."""
     return fingerprints.compare_edited(read_table(spark, base, "documents"))
+
+
+def documents_without_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages that repeat anywhere, as counts and a digest of the words kept."""
+    return repeats.remove_passages(read_table(spark, base, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the strings that an earlier one holds, as counts and a digest of the bytes kept."""
+    return suffixes.remove_repeats(read_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The near-duplicate group of every document, by four-word shingles."""
+    return neighbours.group_near_duplicates(read_table(spark, base, "documents"), width=4)
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Language-model scores of every document, learned from the documents outside the held-out seventh."""
+    scores = maxent.score_texts(read_table(spark, base, "documents"), lambda key: zlib.crc32(str(key).encode()) % 7 == 2)
+    return scores.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), *scores.columns[1:])
