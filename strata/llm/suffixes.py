@@ -13,8 +13,9 @@ order are compared by document.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import packed
@@ -81,6 +82,16 @@ def _held_before(keys: np.ndarray, documents: np.ndarray, order: np.ndarray) ->
     return out
 
 
+def whole_characters(kept: Column) -> Column:
+    """Kept bytes as text, without the halves of characters that a cut has split."""
+
+    @F.pandas_udf("string")
+    def decode(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: v.decode("utf-8", "ignore"))
+
+    return decode(kept)
+
+
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove each byte covered by a string of `LENGTH` bytes that also starts in a document with a smaller key.
 
