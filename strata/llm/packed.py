@@ -192,9 +192,8 @@ def pack(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Packe
 def keep(frame: DataFrame) -> DataFrame:
     """Store an intermediate result in the shared folder and read it back, so it is computed once."""
     spark, location = frame.sparkSession, fresh_location(frame.sparkSession, "packed")
-    frame.write.option("compression", "none").parquet(location)
-    del frame
     free_shuffles(spark)
+    frame.write.option("compression", "none").parquet(location)
     return spark.read.parquet(location)
 
 
@@ -226,6 +225,13 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
 
 
+def member(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Which keys occur among the sorted `chosen` ones."""
+    if not len(chosen):
+        return np.zeros(len(keys), bool)
+    return chosen[np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)] == keys
+
+
 def repeated(keys: np.ndarray, times: np.ndarray, order: np.ndarray) -> np.ndarray:
     """A reply to questions whose extra value is a count: 1 for each key that occurs more than once in all."""
     first, run = groups(keys, order)

@@ -87,14 +87,16 @@ def remove_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     def ask_whole(block: Block):
         _, _, _, prefixes = suffixes(block)
-        keys, _, _, times = packed.distinct(prefixes[:, -1] & mask)
+        keys, times = np.unique(prefixes[:, -1] & mask, return_counts=True)
         yield packed.question(block.block, keys, np.minimum(times, 2).astype(np.uint8), ranges)
 
     likely = packed.keep(packed.answer(packed.each_block(store, packed.QUESTION, ask_whole), "u1", packed.repeated))
 
     def candidates(block: Block, flags: np.ndarray):
         words, start, symbols, prefixes = suffixes(block)
-        may = flags[packed.distinct(prefixes[:, -1] & mask)[2]] > 0
+        whole = prefixes[:, -1] & mask
+        known = np.unique(whole)
+        may = packed.member(whole, known[flags[: len(known)] > 0])
         return words, start[may], symbols[may], prefixes[may]
 
     def count_beginnings(block: Block, flags: np.ndarray):

@@ -59,19 +59,19 @@ def _sample(block: Block, mask: np.uint64) -> tuple[np.ndarray, np.ndarray, np.n
     return named, at, named[at] & mask
 
 
-def _windows(block: Block, mask: np.uint64, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose `LENGTH` bytes may repeat, and the names of these bytes.
+def _windows(block: Block, mask: np.uint64, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Positions whose `LENGTH` bytes may repeat, the names of these bytes, and the number of distinct sampled names.
 
-    `repeated` tells which distinct sampled names another suffix shares; a
+    The first `values` tell which distinct sampled names another suffix shares; a
     window may repeat if such a sample starts in its first `PERIOD` bytes.
     """
     named, at, keys = _sample(block, mask)
-    hits = at[repeated[packed.distinct(keys)[2]] > 0]
+    sampled = np.unique(keys)
+    hits = at[packed.member(keys, sampled[values[: len(sampled)] > 0])]
     near = packed.covered(np.maximum(hits - PERIOD + 1, 0), PERIOD, len(block.data))
-    longest = int(np.diff(block.offsets).max(initial=0))
-    start = _starts(block, np.arange(longest), LENGTH)
-    start = start[near[start]]
-    return start, packed.mix(named[start] * _SCALE[0] + named[start + LENGTH - NAMED])
+    start = np.flatnonzero(near)
+    start = start[start + LENGTH <= block.offsets[_document(block, start) + 1]]
+    return start, packed.mix(named[start] * _SCALE[0] + named[start + LENGTH - NAMED]), len(sampled)
 
 
 def _held_before(keys: np.ndarray, documents: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -105,14 +105,14 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     ranges, mask = store.ranges, store.short
 
     def ask_samples(block: Block):
-        keys, _, _, times = packed.distinct(_sample(block, mask)[2])
+        keys, times = np.unique(_sample(block, mask)[2], return_counts=True)
         yield packed.question(block.block, keys, np.minimum(times, 2).astype(np.uint8), ranges)
 
     repeated = packed.keep(packed.answer(packed.each_block(store, packed.QUESTION, ask_samples), "u1", packed.repeated))
 
     def ask_windows(block: Block, flags: np.ndarray):
-        start, keys = _windows(block, mask, flags)
-        keys, first, _, _ = packed.distinct(keys)
+        start, keys, _ = _windows(block, mask, flags)
+        keys, first = np.unique(keys, return_index=True)
         yield packed.question(block.block, keys, block.ids[_document(block, start[first])], ranges)
 
     asked = packed.with_answers(store, repeated, "u1", packed.QUESTION, ask_windows)
@@ -120,11 +120,16 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     both = packed.keep(before).unionByName(repeated)
 
     def cut(block: Block, values: np.ndarray):
-        samples = len(np.unique(_sample(block, mask)[2]))
-        start, keys = _windows(block, mask, values[:samples])
-        _, first, place, _ = packed.distinct(keys)
-        owner = block.ids[_document(block, start)]
-        gone = packed.covered(start[(values[samples:][place] > 0) | (owner > owner[first][place])], LENGTH, len(block.data))
+        start, keys, sampled = _windows(block, mask, values)
+        ranked = np.sort(keys)
+        again = ranked[1:] == ranked[:-1]
+        held = packed.member(keys, ranked[np.concatenate([[True], ~again])[: len(ranked)]][values[sampled:] > 0])
+        # Of windows that the block holds more than once, those of its later documents go too.
+        twice = np.flatnonzero(packed.member(keys, ranked[1:][again]))
+        _, first, place = np.unique(keys[twice], return_index=True, return_inverse=True)
+        owner = block.ids[_document(block, start[twice])]
+        held[twice[owner > owner[first][place]]] = True
+        gone = packed.covered(start[held], LENGTH, len(block.data))
         edge = gone & ~np.concatenate([[False], gone[:-1]])
         edge[block.offsets[:-1][np.diff(block.offsets) > 0]] |= gone[block.offsets[:-1][np.diff(block.offsets) > 0]]
         rows = []
