@@ -126,10 +126,15 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _used(block: Block, held_out) -> np.ndarray:
+    """Which documents of the block are for training."""
+    return np.array([not held_out(i) for i in block.ids.tolist()], bool)
+
+
 def _training_tokens(block: Block, held_out) -> tuple[np.ndarray, np.ndarray]:
     """Tokens and document starts of the block's training documents."""
     tokens, first = tokens_of(block)
-    used = np.array([not held_out(i) for i in block.ids.tolist()], bool)
+    used = _used(block, held_out)
     sizes = np.diff(first)
     return tokens[np.repeat(used, sizes)], np.concatenate([[0], np.cumsum(sizes[used])])
 
@@ -193,14 +198,14 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     ranges = store.ranges
 
     def ask(block: Block):
-        tokens, _ = tokens_of(block)
-        used, _ = _training_tokens(block, held_out)
-        keys = np.unique(tokens)
-        place = np.searchsorted(keys, used)
-        yield packed.question(block.block, keys, np.bincount(place, minlength=len(keys)).astype(np.uint32), ranges)
-
-    def add(keys: np.ndarray, counts: np.ndarray, order: np.ndarray) -> np.ndarray:
-        first, run = packed.groups(keys, order)
+        tokens, starts = tokens_of(block)
+        used = np.repeat(_used(block, held_out), np.diff(starts))
+        first, place, _ = packed.distinct(tokens)
+        counts = np.bincount(place[used], minlength=len(first)).astype(np.uint32)
+        yield packed.question(block.block, tokens[first], counts, ranges)
+
+    def add(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        order, first, run = packed.groups(keys)
         out = np.zeros(len(keys), np.int64)
         out[order] = np.add.reduceat(counts[order].astype(np.int64), first)[run]
         # One block per key also reports it, in the sign, for the totals.
@@ -210,7 +215,7 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     counts = packed.keep(packed.answer(packed.each_block(store, packed.QUESTION, ask), "u4", add))
 
     def totals(block: Block, values: np.ndarray):
-        keys = np.unique(tokens_of(block)[0])
+        keys = packed.unique(tokens_of(block)[0])
         own = values < 0
         seen, (classes, members) = -values[own] - 1, _group(keys[own])
         cell = (classes * MEMBERS + members)[seen > 0]
@@ -229,7 +234,7 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
 
     def score(block: Block, values: np.ndarray):
         tokens, first = tokens_of(block)
-        count = np.where(values < 0, -values - 1, values)[np.searchsorted(np.unique(tokens), tokens)]
+        count = np.where(values < 0, -values - 1, values)[packed.distinct(tokens)[1]]
         base = np.log10((count + 1) / (corpus.tokens + corpus.distinct + 1))
         classes, members = _group(tokens)
         inside = np.log((count + 1) / np.maximum(corpus.mass[classes, members], 1))

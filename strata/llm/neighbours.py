@@ -46,7 +46,7 @@ def shingle_sets(column: pa.Array, width: int):
         hashes = packed.span_hashes(words.hashes, whole, whole + width)
         short = packed.span_hashes(words.hashes, first, last)
         for a, b, one in zip(first.tolist(), last.tolist(), short):
-            yield np.unique(hashes[a : b - width + 1]) if b - a >= width else np.array([one] if b > a else [], np.uint64)
+            yield packed.unique(hashes[a : b - width + 1]) if b - a >= width else np.array([one] if b > a else [], np.uint64)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:

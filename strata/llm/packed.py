@@ -156,8 +156,11 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-def pack(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Packed:
-    """Store the texts as blocks of about `BLOCK_BYTES` (a longer text is a block of its own); null texts are empty."""
+def pack(documents: DataFrame, key: str = "doc_id", text: str = "text", ordered: bool = False) -> Packed:
+    """Store the texts as blocks of about `BLOCK_BYTES` (a longer text is a block of its own); null texts are empty.
+
+    With `ordered`, blocks of a smaller number hold documents of smaller keys, and of smaller texts for equal keys.
+    """
     spark = documents.sparkSession
 
     def run(batches):
@@ -180,6 +183,8 @@ def pack(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Packe
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col(key).cast("bigint").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    if ordered:
+        rows = rows.repartitionByRange(buckets, "key").sortWithinPartitions("key", "text")
     rows = rows.mapInArrow(run, "block bigint, ids binary, offsets binary, data binary")
     name = f"packed_{uuid.uuid4().hex}"
     writer = rows.repartition(buckets, "block").write.bucketBy(buckets, "block").option("compression", "none")
@@ -203,16 +208,17 @@ def slices(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
-def question(block: int, keys: np.ndarray, extra: np.ndarray, ranges: int, borders: np.ndarray | None = None) -> pa.RecordBatch:
-    """Rows that carry sorted distinct keys, and a value beside each, to their ranges."""
-    borders = slices(keys, ranges) if borders is None else borders
+def question(block: int, keys: np.ndarray, extra: np.ndarray | None, ranges: int) -> pa.RecordBatch:
+    """Rows that carry sorted keys, and a value beside each if any, to their ranges."""
+    borders = slices(keys, ranges)
     full = np.flatnonzero(np.diff(borders))
+    extra = np.zeros((len(keys), 0), np.uint8) if extra is None else extra
     parts = [(keys[borders[r] : borders[r + 1]], extra[borders[r] : borders[r + 1]]) for r in full]
     return pa.RecordBatch.from_pydict({
         "range": pa.array(full, pa.int64()),
         "block": pa.array(np.full(len(full), block), pa.int64()),
         "keys": pa.array([squeeze(np.diff(k, prepend=np.uint64(0))) for k, _ in parts], pa.binary()),
-        "extra": pa.array([squeeze(e) for _, e in parts], pa.binary()),
+        "extra": pa.array([squeeze(e) if e.size else b"" for _, e in parts], pa.binary()),
     })
 
 
@@ -220,24 +226,27 @@ QUESTION = "range bigint, block bigint, keys binary, extra binary"
 ANSWER = "range bigint, block bigint, answer binary"
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, the first place of each, the distinct key at each place, and how often each occurs."""
-    return np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+def unique(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct keys; for 64-bit keys sorting is many times faster than numpy's own `unique`."""
+    ranked = np.sort(keys)
+    new = np.ones(len(ranked), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    return ranked[new]
 
 
-def member(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Which keys occur among the sorted `chosen` ones."""
-    if not len(chosen):
-        return np.zeros(len(keys), bool)
-    return chosen[np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)] == keys
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One place of each distinct key, by ascending key; the distinct key at each place; how often each occurs."""
+    order, first, run = groups(keys)
+    place = np.empty(len(keys), np.int64)
+    place[order] = run
+    return order[first], place, np.diff(np.append(first, len(keys)))
 
 
-def repeated(keys: np.ndarray, times: np.ndarray, order: np.ndarray) -> np.ndarray:
+def repeated(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
     """A reply to questions whose extra value is a count: 1 for each key that occurs more than once in all."""
-    first, run = groups(keys, order)
-    total = np.add.reduceat(times[order].astype(np.int64), first)
+    order, first, run = groups(keys)
     out = np.zeros(len(keys), np.uint8)
-    out[order] = total[run] > 1
+    out[order] = (np.add.reduceat(times[order].astype(np.int64), first) > 1)[run]
     return out
 
 
@@ -249,19 +258,19 @@ def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
 
 
 def answer(
-    questions: DataFrame, extra_kind: str, reply: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    questions: DataFrame, extra_kind: str | np.dtype | None, reply: Callable[[np.ndarray, np.ndarray | None], np.ndarray]
 ) -> DataFrame:
-    """Answer every range: `reply(keys, extra, order)` gets the keys of all blocks and the order that sorts them.
+    """Answer every range: `reply(keys, extra)` gets the keys of all blocks, in the order of the blocks' numbers.
 
     It returns one value per key, in the order given; each block gets back those of its own keys.
     """
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
         keys = [np.cumsum(expand(k.as_py(), np.uint64), dtype=np.uint64) for k in table.column("keys")]
-        extra = np.concatenate([expand(e.as_py(), extra_kind) for e in table.column("extra")])
+        extra = np.concatenate([expand(e.as_py(), extra_kind) for e in table.column("extra")]) if extra_kind else None
+        values = reply(np.concatenate(keys), extra)
         ends = np.cumsum([len(k) for k in keys])
-        flat = np.concatenate(keys)
-        values = reply(flat, extra, np.argsort(flat, kind="stable"))
         return pa.Table.from_pydict({
             "range": table.column("range"), "block": table.column("block"),
             "answer": pa.array([squeeze(v) for v in np.split(values, ends[:-1])], pa.binary()),
@@ -270,11 +279,13 @@ def answer(
     return questions.groupBy("range").applyInArrow(run, ANSWER)
 
 
-def groups(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal keys starts in the sorted order, and the run number of every sorted key."""
+def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that sorts the keys, where each run of equal keys starts in it, and the run of every sorted key."""
+    order = np.argsort(keys)
     ranked = keys[order]
-    new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-    return np.flatnonzero(new), np.cumsum(new) - 1
+    new = np.ones(len(keys), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    return order, np.flatnonzero(new), np.cumsum(new) - 1
 
 
 def with_answers(

@@ -57,7 +57,7 @@ def _partition_keys(prefixes: np.ndarray, common: np.ndarray) -> np.ndarray:
     return key
 
 
-def _deep_nodes(keys: np.ndarray, suffixes: np.ndarray, _order: np.ndarray) -> np.ndarray:
+def _deep_nodes(keys: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """1 for each suffix under an internal node at full depth of its group's suffix tree."""
     symbols = suffixes["symbols"]
     order = np.lexsort(symbols.T[::-1])
@@ -94,9 +94,7 @@ def remove_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     def candidates(block: Block, flags: np.ndarray):
         words, start, symbols, prefixes = suffixes(block)
-        whole = prefixes[:, -1] & mask
-        known = np.unique(whole)
-        may = packed.member(whole, known[flags[: len(known)] > 0])
+        may = flags[packed.distinct(prefixes[:, -1] & mask)[1]] > 0
         return words, start[may], symbols[may], prefixes[may]
 
     def count_beginnings(block: Block, flags: np.ndarray):
@@ -114,7 +112,7 @@ def remove_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
     def dealt(block: Block, flags: np.ndarray):
         """Candidates, and the order of the distinct ones by partition key."""
         words, start, symbols, prefixes = candidates(block, flags)
-        _, first, place, times = packed.distinct(prefixes[:, -1])
+        first, place, times = packed.distinct(prefixes[:, -1])
         keys = _partition_keys(prefixes[first], common)
         return words, start, symbols, first, place, times, keys, np.argsort(keys, kind="stable")
 
@@ -130,7 +128,7 @@ def remove_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
     both = packed.keep(found).unionByName(likely)
 
     def cut(block: Block, values: np.ndarray):
-        sent = len(np.unique(suffixes(block)[3][:, -1] & mask))
+        sent = len(packed.unique(suffixes(block)[3][:, -1] & mask))
         words, start, _, first, place, _, _, order = dealt(block, values[:sent])
         repeats = np.zeros(len(first), bool)
         repeats[order] = values[sent:] > 0

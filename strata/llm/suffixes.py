@@ -66,19 +66,19 @@ def _windows(block: Block, mask: np.uint64, values: np.ndarray) -> tuple[np.ndar
     window may repeat if such a sample starts in its first `PERIOD` bytes.
     """
     named, at, keys = _sample(block, mask)
-    sampled = np.unique(keys)
-    hits = at[packed.member(keys, sampled[values[: len(sampled)] > 0])]
+    order, first, run = packed.groups(keys)
+    hits = at[order[values[: len(first)][run] > 0]]
     near = packed.covered(np.maximum(hits - PERIOD + 1, 0), PERIOD, len(block.data))
     start = np.flatnonzero(near)
-    start = start[start + LENGTH <= block.offsets[_document(block, start) + 1]]
-    return start, packed.mix(named[start] * _SCALE[0] + named[start + LENGTH - NAMED]), len(sampled)
+    start = start[start + LENGTH <= block.offsets[_document(block)[start] + 1]]
+    return start, packed.mix(named[start] * _SCALE[0] + named[start + LENGTH - NAMED]), len(first)
 
 
-def _held_before(keys: np.ndarray, documents: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """1 for each key that a smaller document holds than the first one of the block that asks."""
-    first, run = packed.groups(keys, order)
-    out = np.zeros(len(keys), np.uint8)
-    out[order] = np.minimum.reduceat(documents[order], first)[run] < documents[order]
+def _held_before(keys: np.ndarray, _extra: None) -> np.ndarray:
+    """1 for each key that an earlier block holds."""
+    order, first, _ = packed.groups(keys)
+    out = np.ones(len(keys), np.uint8)
+    out[np.minimum.reduceat(order, first)] = 0
     return out
 
 
@@ -98,10 +98,10 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     Returns `doc_id`, `kept` (the remaining bytes), `n_bytes`, `n_removed` and
     `n_spans` (maximal removed runs). Overlaps count, strings are judged on the
     input, and none crosses documents. Null and short texts lose nothing. Rows
-    that share a key don't count as earlier than each other. Other columns are
-    ignored.
+    that share a key count as documents in the order of their texts. Other
+    columns are ignored.
     """
-    store = packed.pack(documents, key, text)
+    store = packed.pack(documents, key, text, ordered=True)
     ranges, mask = store.ranges, store.short
 
     def ask_samples(block: Block):
@@ -111,24 +111,22 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     repeated = packed.keep(packed.answer(packed.each_block(store, packed.QUESTION, ask_samples), "u1", packed.repeated))
 
     def ask_windows(block: Block, flags: np.ndarray):
-        start, keys, _ = _windows(block, mask, flags)
-        keys, first = np.unique(keys, return_index=True)
-        yield packed.question(block.block, keys, block.ids[_document(block, start[first])], ranges)
+        _, keys, _ = _windows(block, mask, flags)
+        yield packed.question(block.block, packed.unique(keys), None, ranges)
 
     asked = packed.with_answers(store, repeated, "u1", packed.QUESTION, ask_windows)
-    before = packed.answer(asked, "i8", _held_before).withColumn("range", F.col("range") + ranges)
+    before = packed.answer(asked, None, _held_before).withColumn("range", F.col("range") + ranges)
     both = packed.keep(before).unionByName(repeated)
 
     def cut(block: Block, values: np.ndarray):
         start, keys, sampled = _windows(block, mask, values)
-        ranked = np.sort(keys)
-        again = ranked[1:] == ranked[:-1]
-        held = packed.member(keys, ranked[np.concatenate([[True], ~again])[: len(ranked)]][values[sampled:] > 0])
-        # Of windows that the block holds more than once, those of its later documents go too.
-        twice = np.flatnonzero(packed.member(keys, ranked[1:][again]))
-        _, first, place = np.unique(keys[twice], return_index=True, return_inverse=True)
-        owner = block.ids[_document(block, start[twice])]
-        held[twice[owner > owner[first][place]]] = True
+        order, first, run = packed.groups(keys)
+        document = _document(block)[start[order]]
+        # Held by an earlier block, or by an earlier document of this one.
+        before = values[sampled:][run] > 0
+        if len(first):
+            before |= document > np.minimum.reduceat(document, first)[run]
+        held = order[before]
         gone = packed.covered(start[held], LENGTH, len(block.data))
         edge = gone & ~np.concatenate([[False], gone[:-1]])
         edge[block.offsets[:-1][np.diff(block.offsets) > 0]] |= gone[block.offsets[:-1][np.diff(block.offsets) > 0]]
@@ -144,5 +142,6 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     return packed.with_answers(store, both, "u1", schema, cut)
 
 
-def _document(block: Block, at: np.ndarray) -> np.ndarray:
-    return np.searchsorted(block.offsets, at, "right") - 1
+def _document(block: Block) -> np.ndarray:
+    """The document of every byte, as its place in the block."""
+    return np.repeat(np.arange(len(block.ids), dtype=np.int32), np.diff(block.offsets))
