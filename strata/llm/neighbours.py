@@ -168,7 +168,8 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
 
     pairs = plausible(crowded.where("id != pivot").select(*ordered("id", "pivot")))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sets = packed.keep(full_sets(texts.join(bits.select("doc_id"), "doc_id", "left_semi"), width))
+    # Candidates grow with the corpus, so they are never broadcast: the plan is the same at every size.
+    sets = packed.keep(full_sets(texts.hint("merge").join(bits.select("doc_id"), "doc_id", "left_semi"), width))
     links = packed.keep(confirm(pairs, sets, percent))
     while True:
         found = packed.keep(components(bits.select(F.col("doc_id").alias("id")), links))
