@@ -100,7 +100,7 @@ class Model:
             for table, rows, error, square in ((self.by_class, upper, p, squares[0]), (self.by_member, lower, q, squares[1])):
                 slope = np.zeros_like(table)
                 for r in rows:
-                    order = np.argsort(r, kind="stable")
+                    order = np.argsort(r.astype(np.uint16), kind="stable")  # 16-bit keys are sorted by radix
                     ranked = r[order]
                     starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
                     slope[ranked[starts]] += np.add.reduceat(error[order], starts, axis=0)
