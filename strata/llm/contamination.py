@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.packed import keep
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -74,6 +76,7 @@ def find_contained(
 
     found = shingle_rows(documents, "doc_id", "text", width)
     candidates = found.join(sent(item_sketches(wanted, threshold)), "shingle").select("doc_id", "item_id").distinct()
+    candidates = keep(candidates)
     suspects = documents.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     return (
         shingle_rows(suspects, "doc_id", "text", width)

@@ -113,7 +113,7 @@ def with_next(documents: DataFrame, ranges: int) -> DataFrame:
 
     schema = "range bigint, guest boolean, doc_id bigint, text string"
     dealt = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(deal, schema)
-    return dealt.repartition(ranges, "range").sortWithinPartitions("range", "guest", F.desc("doc_id"), "text")
+    return dealt.repartition("range").sortWithinPartitions("range", "guest", F.desc("doc_id"), "text")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, int, str]]:
@@ -130,7 +130,8 @@ def compare_edited(documents: DataFrame) -> DataFrame:
     the start of the next document, by descending `doc_id` (after the last, the
     first). Null texts are empty. A single document is its own next one.
     """
-    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Several ranges for each partition, so that partitions are of similar size.
+    ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = (
         "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"
