@@ -128,11 +128,13 @@ def _one_row(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def at_extreme_date(snapshots: DataFrame, raw: DataFrame, latest: bool) -> DataFrame:
-    """Resolved rows of the latest (or earliest) snapshot date present in the raw table."""
-    pick = F.max if latest else F.min
-    bound = _one_row(raw.agg(pick("snapshot_date").alias("_d")))
-    return snapshots.join(bound, snapshots["snapshot_date"] == bound["_d"]).drop("_d")
+def at_extreme_date(raw: DataFrame, latest: bool) -> DataFrame:
+    """Resolved rows of the latest (or earliest) snapshot date of the raw table.
+
+    The date is looked up first, so only that date's rows are read and resolved.
+    """
+    date = raw.agg((F.max if latest else F.min)("snapshot_date")).first()[0]
+    return resolve_snapshots(raw.where(F.col("snapshot_date") == F.lit(date)))
 
 
 def scd1(snapshot: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
@@ -158,21 +160,22 @@ def scd2_merge(history: DataFrame, snapshot: DataFrame, as_of: dt.datetime) -> D
     New customers open a version; changed customers (NULL-safe comparison)
     close theirs at `as_of` and open a new one; unchanged and absent
     customers keep their open version; closed versions pass through. A
-    snapshot at or before the start of a current version it touches fails
-    the job when it runs. One full outer join of the open versions with the
+    snapshot at or before the start of any current version fails the job
+    when it runs. One full outer join of the open versions with the
     snapshot, each joined row yielding one or two versions.
     """
     t = F.lit(as_of).cast("timestamp")
     closed = history.where(~F.col("is_current")).select(*HISTORY_COLUMNS)
     current = history.where(F.col("is_current")).select(*[F.col(c).alias(f"h_{c}") for c in HISTORY_COLUMNS])
     incoming = snapshot.select(F.col(KEY).alias(f"s_{KEY}"), *[F.col(a).alias(f"s_{a}") for a in SNAPSHOT_ATTRIBUTES])
-    joined = current.join(incoming, current[f"h_{KEY}"] == incoming[f"s_{KEY}"], "full_outer")
+    newest = _one_row(current.agg(F.max("h_start_date").alias("_newest")))
+    joined = current.join(incoming, current[f"h_{KEY}"] == incoming[f"s_{KEY}"], "full_outer").crossJoin(newest)
 
     has_h = F.col(f"h_{KEY}").isNotNull()
     has_s = F.col(f"s_{KEY}").isNotNull()
     same = attributes_equal("h_", "s_")
     changed = has_h & has_s & ~same
-    too_early = has_h & has_s & (F.col("h_start_date") >= t)
+    too_early = has_s & F.coalesce(F.col("_newest") >= t, F.lit(False))
 
     def version(prefix: str, start: Column, end: Column, is_current: Column) -> Column:
         return F.struct(
@@ -241,13 +244,15 @@ def upsert_latest(dimension: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Upsert resolved snapshot rows into a cumulative Type 1 dimension by customer_id.
 
     The merge is associative and commutative: the later last_snapshot_date
-    wins and the earlier first_snapshot_date is kept.
+    wins and the earlier first_snapshot_date is kept. For equal dates the
+    given snapshot wins over the stored row, as it holds later corrections.
     """
     updates = snapshots.select(
-        KEY, *SNAPSHOT_ATTRIBUTES, F.col("snapshot_date").alias("first_snapshot_date"), F.col("snapshot_date").alias("last_snapshot_date")
+        KEY, *SNAPSHOT_ATTRIBUTES, F.col("snapshot_date").alias("first_snapshot_date"), F.col("snapshot_date").alias("last_snapshot_date"),
+        F.lit(1).alias("_given"),
     )
-    both = dimension.select(*UPSERT_COLUMNS).unionByName(updates)
-    latest = F.max(F.struct("last_snapshot_date", *[F.col(a) for a in SNAPSHOT_ATTRIBUTES])).alias("last")
+    both = dimension.select(*UPSERT_COLUMNS, F.lit(0).alias("_given")).unionByName(updates)
+    latest = F.max(F.struct("last_snapshot_date", "_given", *[F.col(a) for a in SNAPSHOT_ATTRIBUTES])).alias("last")
     return both.groupBy(KEY).agg(latest, F.min("first_snapshot_date").alias("first_snapshot_date")).select(
         KEY, *[F.col(f"last.{a}").alias(a) for a in SNAPSHOT_ATTRIBUTES], "first_snapshot_date",
         F.col("last.last_snapshot_date").alias("last_snapshot_date"),

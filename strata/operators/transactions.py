@@ -54,20 +54,38 @@ def with_normalised_type(df: DataFrame) -> DataFrame:
     return df.withColumn("type", normalise("type"))
 
 
+def exact_sum(amount: Column | str) -> Column:
+    """Sum of amounts as a decimal, so the total doesn't depend on the order in which rows are added."""
+    return F.sum(F.col(amount).cast("decimal(28,6)") if isinstance(amount, str) else amount.cast("decimal(28,6)")).cast("double")
+
+
 def _amount_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("txn_count"),
-        F.sum("amount").alias("total_amount"),
+        exact_sum("amount").alias("total_amount"),
     ]
 
 
+def signed_amounts(current: DataFrame, types: DataFrame) -> DataFrame:
+    """Every transaction with its normalised type, that type's effect on the balance, and the amount with that sign.
+
+    `types` holds `type` and `balance_effect`; repeated rows count once. Types that aren't listed have no effect
+    (NULL). The effects are aggregated to one row per type first, so no transaction is repeated.
+    """
+    effects = types.groupBy("type").agg(F.max("balance_effect").alias("balance_effect"))
+    return with_normalised_type(current).join(effects, "type", "left").select(
+        "transaction_id", "customer_id", "booked_at", "type", "amount", "balance_effect",
+        (F.col("amount") * F.col("balance_effect")).alias("signed_amount"),
+    )
+
+
 def type_summary(current: DataFrame) -> DataFrame:
     """Count, NULL amounts, total and mean amount per normalised type."""
     return with_normalised_type(current).groupBy("type").agg(
         F.count(F.lit(1)).alias("txn_count"),
         count_where(F.col("amount").isNull()).alias("null_amounts"),
-        F.sum("amount").alias("total_amount"),
-        F.avg("amount").alias("avg_amount"),
+        exact_sum("amount").alias("total_amount"),
+        (exact_sum("amount") / F.count("amount")).alias("avg_amount"),
     )
 
 
@@ -111,10 +129,10 @@ def daily_running_totals(current: DataFrame) -> DataFrame:
     many transactions a hot customer makes.
     """
     days = current.withColumn("booked_date", utc_date("booked_at")).groupBy("customer_id", "booked_date").agg(
-        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("day_amount")
+        F.count(F.lit(1)).alias("txn_count"), exact_sum("amount").alias("day_amount")
     )
     upto = Window.partitionBy("customer_id").orderBy("booked_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.select("customer_id", "booked_date", "txn_count", "day_amount", F.sum("day_amount").over(upto).alias("running_amount"))
+    return days.select("customer_id", "booked_date", "txn_count", "day_amount", F.sum(F.col("day_amount").cast("decimal(28,6)")).over(upto).cast("double").alias("running_amount"))
 
 
 def late_arrivals(messages: DataFrame, late_after_micros: int = LATE_AFTER_MICROS) -> DataFrame:

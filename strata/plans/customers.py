@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators import dimensions as dims
 from strata.plans.marketing import silver_records
 from strata.schema import SNAPSHOT_ATTRIBUTES
-from strata.sources.tables import fresh_location, read_table, replace_table, table_location, write_parquet
+from strata.sources.tables import fresh_location, read_table, replace_table, table_location, write_parquet, write_partitioned
 from strata.sources.versions import VersionedTable
 
 SOURCE = "customer_snapshots"
@@ -39,14 +39,14 @@ def source_tag(base: str) -> str:
 def dim_customer_snapshot(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_SCD1_AS_OF) -> DataFrame:
     """Type 1 dimension from the latest snapshot date, replaced in full and stamped with `as_of`."""
     raw = raw_snapshots(spark, base)
-    latest = dims.at_extreme_date(dims.resolve_snapshots(raw), raw, latest=True)
+    latest = dims.at_extreme_date(raw, latest=True)
     return replace_table(spark, dims.scd1(latest, as_of), table_location(spark, "gold", "dim_customer"))
 
 
 def dim_customer_history_initial(spark: SparkSession, base: str) -> DataFrame:
     """Initial Type 2 history: one open version per customer of the earliest snapshot."""
     raw = raw_snapshots(spark, base)
-    first = dims.at_extreme_date(dims.resolve_snapshots(raw), raw, latest=False)
+    first = dims.at_extreme_date(raw, latest=False)
     return replace_table(spark, dims.scd2_initial(first), table_location(spark, "gold", "dim_customer_history"))
 
 
@@ -66,6 +66,8 @@ def scd2_merge(spark: SparkSession, base: str) -> DataFrame:
     """
     raw = raw_snapshots(spark, base)
     dates = snapshot_dates(raw)
+    if not dates:
+        return dims.scd2_initial(dims.resolve_snapshots(raw))
     snaps = dims.resolve_snapshots(raw)
     table = VersionedTable(spark, table_location(spark, "gold", "dim_customer_history_merge", source_tag(base), f"run-{dt.datetime.now(UTC):%Y%m%d%H%M%S%f}"))
     history = table.commit(dims.scd2_initial(snaps.where(F.col("snapshot_date") == F.lit(dates[0]))), dates[0].isoformat())
@@ -88,8 +90,9 @@ def replay_history(spark: SparkSession, raw: DataFrame, location: str, max_merge
     # Resolve every snapshot once into a staged table; each merge then reads
     # only its own date from it.
     staged = f"{location}/_resolved"
-    write_parquet(dims.resolve_snapshots(raw), staged)
-    snaps = spark.read.parquet(staged)
+    resolved = dims.resolve_snapshots(raw)
+    write_partitioned(resolved, staged, "snapshot_date")
+    snaps = spark.read.schema(resolved.schema).parquet(staged)
     merges = 0
     for d in snapshot_dates(raw):
         label = d.isoformat()
@@ -112,20 +115,24 @@ def scd2_history_replay(spark: SparkSession, base: str, location: str | None = N
     history is rebuilt in a new location.
     """
     location = location or fresh_location(spark, "gold", "dim_customer_history_replay", source_tag(base))
-    return replay_history(spark, raw_snapshots(spark, base), location)
+    raw = raw_snapshots(spark, base)
+    history = replay_history(spark, raw, location)
+    return dims.scd2_initial(dims.resolve_snapshots(raw)) if history is None else history
 
 
 def dim_customer_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative Type 1 dimension: latest known attributes of every customer ever seen.
 
     The resolved snapshots are upserted by customer_id into the stored
-    dimension (empty on the first run); the merge is order-independent, so
-    re-applying snapshots changes nothing.
+    dimension (empty on the first run) and the result is committed as a new
+    version, so a failed write leaves the previous one. Re-applying snapshots
+    changes nothing; a correction of a customer's last snapshot replaces it.
     """
-    path = table_location(spark, "gold", "dim_customer_cumulative", source_tag(base))
-    empty = spark.createDataFrame([], dims.upsert_schema())
-    merged = dims.upsert_latest(empty, resolved_snapshots(spark, base))
-    return replace_table(spark, merged, path)
+    table = VersionedTable(spark, table_location(spark, "gold", "dim_customer_cumulative", source_tag(base)))
+    stored = table.read()
+    if stored is None:
+        stored = spark.createDataFrame([], dims.upsert_schema())
+    return table.commit(dims.upsert_latest(stored, resolved_snapshots(spark, base)), "snapshots")
 
 
 def snapshot_validation(spark: SparkSession, base: str) -> DataFrame:

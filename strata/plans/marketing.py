@@ -8,6 +8,8 @@ DuckDB over the source tables; the test suite compares the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import cleaning, quality, summaries
@@ -15,6 +17,7 @@ from strata.schema import LANDED_COLUMNS, RECORD_COLUMNS
 from strata.sources.tables import read_table, replace_table, table_location, write_parquet
 
 SOURCE = "contact_records"
+log = logging.getLogger(__name__)
 
 
 def landed_records(spark: SparkSession, base: str) -> DataFrame:
@@ -43,7 +46,8 @@ def store_silver(spark: SparkSession, records: DataFrame, path: str) -> tuple[Da
 
 def silver_clean(spark: SparkSession, base: str) -> DataFrame:
     """Write the silver table from the landed records, replacing it, and return it."""
-    stored, _, _ = store_silver(spark, landed_records(spark, base), table_location(spark, "silver", "customer_clean"))
+    stored, rows_in, rows_out = store_silver(spark, landed_records(spark, base), table_location(spark, "silver", "customer_clean"))
+    log.info("silver clean: %d rows in, %d rows out", rows_in, rows_out)
     return stored
 
 

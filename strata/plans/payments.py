@@ -48,6 +48,11 @@ def transactions_daily_balance(spark: SparkSession, base: str) -> DataFrame:
     return txn.daily_running_totals(current_transactions(spark, base))
 
 
+def transaction_signed_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """Every current transaction with the sign its type gives it in the customer's balance."""
+    return txn.signed_amounts(current_transactions(spark, base), read_table(spark, base, "transaction_types"))
+
+
 def late_transaction_report(spark: SparkSession, base: str) -> DataFrame:
     return txn.late_arrivals(messages(spark, base))
 
@@ -67,7 +72,7 @@ def customer_360(spark: SparkSession, base: str) -> DataFrame:
     sides hold one row per customer and the hot customer causes no skew.
     """
     raw = raw_snapshots(spark, base)
-    dim = dims.at_extreme_date(dims.resolve_snapshots(raw), raw, latest=True).drop("snapshot_date")
+    dim = dims.at_extreme_date(raw, latest=True).drop("snapshot_date")
     totals = txn.customer_totals(current_transactions(spark, base))
     joined = dim.join(totals, "customer_id", "left")
     return joined.select(
@@ -174,3 +179,10 @@ APPROX_HEAVY_CUSTOMERS_SQL = """
 SELECT customer_id, count(*)::BIGINT AS estimated_rows FROM transactions
 GROUP BY customer_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM transactions)
 """
+
+TRANSACTION_SIGNED_AMOUNTS_SQL = f"""
+SELECT t.transaction_id, t.customer_id, t.booked_at, lower(trim(t.type, ' ')) AS type, t.amount,
+       e.balance_effect, t.amount * e.balance_effect AS signed_amount
+FROM ({TRANSACTIONS_DEDUP_SQL}) t
+LEFT JOIN (SELECT DISTINCT type, balance_effect FROM transaction_types) e ON e.type = lower(trim(t.type, ' '))
+"""

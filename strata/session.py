@@ -29,7 +29,7 @@ def build_session(app_name: str = "strata", master: str | None = None, conf: dic
     return builder.getOrCreate()
 
 
-def sizing_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024, max_partitions: int = 100_000) -> dict[str, str]:
+def sizing_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
     """Partition settings for an input of `input_bytes`, aiming at `partition_bytes` per task.
 
     Scans split files at `partition_bytes`; shuffles start with enough
@@ -37,7 +37,7 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 128 * 1024 * 1024, max_
     merges small ones and splits skewed ones), so no task has to hold more
     than about one target partition in memory.
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(200, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

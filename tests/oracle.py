@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("contact_records", "campaign_lines", "customer_snapshots", "transactions")
+TABLES = ("contact_records", "campaign_lines", "customer_snapshots", "transactions", "transaction_types")
 
 
 def duckdb_connection(base: str) -> duckdb.DuckDBPyConnection:

@@ -49,5 +49,5 @@ def test_sizing_conf_scales_with_input():
     small = sizing_conf(10 * 1024 * 1024)
     big = sizing_conf(100 * 2**40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
     assert big["spark.sql.files.maxPartitionBytes"] == str(128 * 1024 * 1024)
