@@ -7,6 +7,7 @@ a hot segment is reduced to one row per task before it is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -192,43 +193,118 @@ GOLD_KEYS: dict[str, str | None] = {
 }
 
 
-def gold_partials(silver: DataFrame) -> dict[str, DataFrame]:
-    """Additive partial aggregates of the six gold summaries over some silver rows."""
-    yes = F.sum(flag(is_yes("y"))).cast("bigint").alias("subscribed")
-    out = {
-        "customer_summary": silver.agg(
-            F.count(F.lit(1)).alias("rows"), yes,
-            F.sum(F.col("age").cast("bigint")).alias("age_sum"), F.count("age").alias("age_n"),
-            F.sum(F.col("balance").cast("bigint")).alias("balance_sum"), F.count("balance").alias("balance_n"),
-        )
-    }
-    for name, key in GOLD_KEYS.items():
-        if key is not None:
-            out[name] = silver.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), yes)
-    return out
+# One row per delivery, summary and segment; the sums over age and balance serve the KPI row.
+PARTIALS_SCHEMA = (
+    "delivery bigint, summary string, segment string, rows bigint, subscribed bigint, "
+    "age_sum bigint, age_n bigint, balance_sum bigint, balance_n bigint"
+)
 
 
-def merge_gold_partials(name: str, partials: DataFrame) -> DataFrame:
-    """Sum partial aggregates of one summary (from any number of batches)."""
-    key = GOLD_KEYS[name]
-    measures = [c for c in partials.columns if c != key]
-    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in measures]
-    return partials.agg(*sums) if key is None else partials.groupBy(key).agg(*sums)
+def kpi_sums() -> list[F.Column]:
+    """Aggregates from which the KPI row follows, and which add up over separate sets of rows."""
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(subscribed(), F.lit(0)).cast("bigint").alias("subscribed"),
+        F.coalesce(F.sum(F.col("age").cast("bigint")), F.lit(0)).cast("bigint").alias("age_sum"),
+        F.count("age").alias("age_n"),
+        F.coalesce(F.sum(F.col("balance").cast("bigint")), F.lit(0)).cast("bigint").alias("balance_sum"),
+        F.count("balance").alias("balance_n"),
+    ]
+
+
+def kpis_from_sums() -> list[F.Column]:
+    """The KPI columns from the columns of `kpi_sums`, added up."""
+    return [
+        F.col("rows").alias("total_customers"),
+        F.when(F.col("rows") > 0, F.col("subscribed")).alias("subscribed_customers"),
+        F.when(F.col("age_n") > 0, F.col("age_sum") / F.col("age_n")).cast("double").alias("average_age"),
+        F.when(F.col("balance_n") > 0, F.col("balance_sum") / F.col("balance_n")).cast("double").alias("average_balance"),
+        F.when(F.col("balance_n") > 0, F.col("balance_sum")).alias("total_balance"),
+    ]
 
 
-def gold_from_partials(name: str, merged: DataFrame) -> DataFrame:
-    """The gold summary from merged partials, with the same columns and values as a full recomputation."""
+def gold_partials(silver: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What the silver rows of each delivery add to each of the six gold summaries, from one scan and one aggregate.
+
+    The KPI row has a NULL segment. Every row of `deliveries` brings a KPI row of zeros, so a delivery
+    without new records has partials too.
+    """
+    stacked = ", ".join(f"'{name}', {f'`{key}`' if key else 'CAST(NULL AS STRING)'}" for name, key in GOLD_KEYS.items())
+    added = (
+        silver.select("delivery", F.expr(f"stack({len(GOLD_KEYS)}, {stacked}) AS (summary, segment)"), "y", "age", "balance")
+        .groupBy("delivery", "summary", "segment").agg(*kpi_sums())
+    )
+    sums = [F.lit(0).cast("bigint").alias(c) for c in added.columns[3:]]
+    nothing = deliveries.select("delivery", F.lit("customer_summary").alias("summary"), F.lit(None).cast("string").alias("segment"), *sums)
+    return nothing.unionByName(added)
+
+
+def gold_from_partials(name: str, partials: DataFrame) -> DataFrame:
+    """The gold summary from any number of batches' partials, equal to a full recomputation."""
     key = GOLD_KEYS[name]
+    own = partials.where(F.col("summary") == name)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("rows", "subscribed", "age_sum", "age_n", "balance_sum", "balance_n")]
     if key is None:
-        some = F.col("rows") > 0
-        return merged.select(
-            F.col("rows").alias("total_customers"),
-            F.when(some, F.col("subscribed")).alias("subscribed_customers"),
-            F.when(F.col("age_n") > 0, F.col("age_sum") / F.col("age_n")).cast("double").alias("average_age"),
-            F.when(F.col("balance_n") > 0, F.col("balance_sum") / F.col("balance_n")).cast("double").alias("average_balance"),
-            F.when(F.col("balance_n") > 0, F.col("balance_sum")).alias("total_balance"),
-        )
-    cols = [key, F.col("rows").alias("total_customers")]
+        return own.agg(*sums).select(*kpis_from_sums())
+    columns = [F.col("segment").alias(key), F.col("rows").alias("total_customers")]
     if name == "month_summary":
-        cols.append(F.col("subscribed").alias("subscribed_customers"))
-    return merged.select(*cols)
+        columns.append(F.col("subscribed").alias("subscribed_customers"))
+    return own.groupBy("segment").agg(*sums).select(*columns)
+
+
+def kpi_history(records: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The KPI row as it stood after each delivery.
+
+    `cleaned` holds each distinct record once, cleaned, with the `ingested_at` at which it first arrived;
+    `records` names every delivery, those without new records included. Rows are added up per delivery
+    first, so the running totals pass over one row per delivery.
+    """
+    added = cleaned.groupBy("ingested_at").agg(*kpi_sums())
+    sums = [c for c in added.columns if c != "ingested_at"]
+    upto = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = [F.coalesce(F.sum(c).over(upto), F.lit(0)).cast("bigint").alias(c) for c in sums]
+    deliveries = records.select("ingested_at").distinct()
+    return deliveries.join(added, "ingested_at", "left").select("ingested_at", *running).select("ingested_at", *kpis_from_sums())
+
+
+# ---------------------------------------------------------------------------
+# Which traits go with subscribing.
+
+TRAITS = ("job", "marital", "education", "default_status", "housing", "loan", "contact", "month", "poutcome")
+
+
+def chi_square_tail(statistic: float, degrees: int) -> float:
+    """Probability that a chi-square variable with whole `degrees` of freedom is at least `statistic`."""
+    if degrees < 1 or statistic <= 0:
+        return 1.0
+    half = statistic / 2
+    odd = degrees % 2
+    first = math.erfc(math.sqrt(half)) if odd else math.exp(-half)
+    orders = (i + (0.5 if odd else 1.0) for i in range((degrees - 1) // 2))
+    return min(1.0, first + math.fsum(math.exp(a * math.log(half) - half - math.lgamma(a + 1)) for a in orders))
+
+
+def subscription_drivers(silver: DataFrame, traits: Sequence[str] = TRAITS) -> DataFrame:
+    """Pearson's chi-square test of subscribing against each trait, and its strength (Cramer's V).
+
+    All traits are counted in one scan. With two outcomes, the cells of a value with n rows, s of them
+    subscribed, add up to (s - n p)^2 / (n p (1 - p)), where p is the overall share of subscribers.
+    The probability is computed on one row per trait.
+    """
+    values = _by_dimension(silver, traits).withColumnsRenamed({"total_customers": "n", "subscribed_customers": "s"})
+    trait = Window.partitionBy("dimension")
+    share = F.sum("s").over(trait) / F.sum("n").over(trait)
+    deviation = F.col("s") - F.col("n") * F.col("p")
+    part = F.when((F.col("p") > 0) & (F.col("p") < 1), deviation * deviation / (F.col("n") * F.col("p") * (1 - F.col("p"))))
+    tested = values.withColumn("p", share).groupBy("dimension").agg(
+        F.count(F.lit(1)).alias("distinct_values"), F.sum(part).alias("statistic"), F.sum("n").alias("rows")
+    )
+    statistic = F.when(F.col("distinct_values") > 1, F.coalesce("statistic", F.lit(0.0))).otherwise(F.lit(0.0))
+    degrees = F.col("distinct_values") - 1
+    tail = F.udf(chi_square_tail, "double")
+    return tested.withColumn("chi_square", statistic).select(
+        F.col("dimension").alias("trait"), "distinct_values", "chi_square", degrees.alias("degrees_of_freedom"),
+        F.round(tail("chi_square", degrees), 6).alias("p_value"),
+        F.sqrt(F.col("chi_square") / F.col("rows")).alias("strength"),
+    )

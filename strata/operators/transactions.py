@@ -21,6 +21,9 @@ from strata.schema import TRANSACTION_COLUMNS, TRANSACTION_TYPES
 
 LATE_AFTER_MICROS = 48 * MICROS_PER_HOUR
 
+# Amounts are added up in this type, so totals don't depend on the order of rows.
+MONEY = "decimal(28,6)"
+
 
 def _choice_order() -> list[Column]:
     """Sort key (ascending = preferred) among messages of one transaction id.
@@ -56,7 +59,7 @@ def with_normalised_type(df: DataFrame) -> DataFrame:
 
 def exact_sum(amount: Column | str) -> Column:
     """Sum of amounts as a decimal, so the total doesn't depend on the order in which rows are added."""
-    return F.sum(F.col(amount).cast("decimal(28,6)") if isinstance(amount, str) else amount.cast("decimal(28,6)")).cast("double")
+    return F.sum(F.col(amount).cast(MONEY) if isinstance(amount, str) else amount.cast(MONEY)).cast("double")
 
 
 def _amount_measures() -> list[Column]:
@@ -79,6 +82,87 @@ def signed_amounts(current: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
+def cents(total: Column) -> Column:
+    """An exact decimal total, 0 where there is nothing to add, rounded to the cent."""
+    return F.round(F.coalesce(total, F.lit(0)), 2).cast("double")
+
+
+def reconcile_balances(snapshots: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each balance change between a customer's successive snapshots, against the transactions booked in between.
+
+    `snapshots` holds one row per customer and date, `signed` the transactions with their signed amounts.
+    Transactions are added up per customer and booking day before they meet the periods, so a customer with
+    a large share of them brings one row per day to the join.
+    """
+    by_date = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    periods = snapshots.select(
+        "customer_id", "snapshot_date",
+        F.lag("snapshot_date").over(by_date).alias("previous_snapshot_date"),
+        F.lag("balance").over(by_date).alias("opening_balance"),
+        F.col("balance").alias("closing_balance"),
+    ).where(F.col("previous_snapshot_date").isNotNull())
+    amount = F.col("signed_amount").cast(MONEY)
+    days = signed.groupBy("customer_id", utc_date("booked_at").alias("booked_date")).agg(
+        F.sum(F.when(amount > 0, amount)).alias("credits"),
+        F.sum(F.when(amount < 0, amount)).alias("debits"),
+        count_where(F.col("signed_amount").isNull()).alias("unsigned_count"),
+    )
+    within = (
+        (periods["customer_id"] == days["customer_id"])
+        & (days["booked_date"] > periods["previous_snapshot_date"])
+        & (days["booked_date"] <= periods["snapshot_date"])
+    )
+    keys = ["customer_id", "snapshot_date", "previous_snapshot_date", "opening_balance", "closing_balance"]
+    totals = periods.join(days, within, "left").groupBy(
+        *[periods[k] for k in keys]
+    ).agg(
+        F.coalesce(F.sum("credits"), F.lit(0)).alias("credits"),
+        F.coalesce(F.sum("debits"), F.lit(0)).alias("debits"),
+        F.coalesce(F.sum("unsigned_count"), F.lit(0)).cast("bigint").alias("unsigned_count"),
+    )
+    change = F.col("closing_balance").cast("bigint") - F.col("opening_balance").cast("bigint")
+    return totals.select(
+        *keys, cents(F.col("credits")).alias("credits"), cents(F.col("debits")).alias("debits"), "unsigned_count",
+        F.round(change - F.col("credits") - F.col("debits"), 2).cast("double").alias("unexplained"),
+    )
+
+
+def month_restatement(messages: DataFrame) -> DataFrame:
+    """Per booking month: its transactions as known when the month closed, and as known now.
+
+    The best message of each transaction is kept per month of arrival. It is what was known from that month
+    until the next month in which the transaction was heard of again, so a month's closing state holds it if
+    the month it is booked in falls in that span. Everything after the first aggregate works on at most one
+    row per transaction and month of arrival.
+    """
+    best = F.min(F.struct(*_choice_order(), "booked_at", "amount")).alias("best")
+    known = messages.groupBy("transaction_id", utc_month_start("ingested_at").alias("known_from")).agg(best)
+    heard_again = F.lead("known_from").over(Window.partitionBy("transaction_id").orderBy("known_from"))
+    states = known.select(
+        "transaction_id", "known_from", heard_again.alias("known_until"),
+        utc_month_start("best.booked_at").alias("month_start"), F.col("best.amount").cast(MONEY).alias("amount"),
+    )
+    final = F.col("known_until").isNull()
+    closed = (F.col("known_from") <= F.col("month_start")) & (final | (F.col("month_start") < F.col("known_until")))
+    compared = states.where(final | closed).groupBy("transaction_id", "month_start").agg(
+        F.max(closed).alias("closed"), F.max(final).alias("final"),
+        F.max(F.when(closed, F.col("amount"))).alias("closed_amount"),
+        F.max(F.when(final, F.col("amount"))).alias("final_amount"),
+    )
+    both = F.col("closed") & F.col("final")
+    then, now = F.coalesce(F.sum("closed_amount"), F.lit(0)), F.coalesce(F.sum("final_amount"), F.lit(0))
+    return compared.groupBy("month_start").agg(
+        count_where(F.col("closed")).alias("closed_count"),
+        count_where(F.col("final")).alias("final_count"),
+        cents(then).alias("closed_amount"),
+        cents(now).alias("final_amount"),
+        count_where(~F.col("closed")).alias("added_count"),
+        count_where(~F.col("final")).alias("removed_count"),
+        count_where(both & ~F.col("closed_amount").eqNullSafe(F.col("final_amount"))).alias("corrected_count"),
+        cents(now - then).alias("amount_change"),
+    )
+
+
 def type_summary(current: DataFrame) -> DataFrame:
     """Count, NULL amounts, total and mean amount per normalised type."""
     return with_normalised_type(current).groupBy("type").agg(
@@ -132,7 +216,7 @@ def daily_running_totals(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("txn_count"), exact_sum("amount").alias("day_amount")
     )
     upto = Window.partitionBy("customer_id").orderBy("booked_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.select("customer_id", "booked_date", "txn_count", "day_amount", F.sum(F.col("day_amount").cast("decimal(28,6)")).over(upto).cast("double").alias("running_amount"))
+    return days.select("customer_id", "booked_date", "txn_count", "day_amount", F.sum(F.col("day_amount").cast(MONEY)).over(upto).cast("double").alias("running_amount"))
 
 
 def late_arrivals(messages: DataFrame, late_after_micros: int = LATE_AFTER_MICROS) -> DataFrame:

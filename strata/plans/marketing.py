@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import cleaning, quality, summaries
 from strata.schema import LANDED_COLUMNS, RECORD_COLUMNS
@@ -162,6 +163,18 @@ def table_profile(spark: SparkSession, base: str, table: str = SOURCE) -> DataFr
     return quality.profile(read_table(spark, base, table))
 
 
+def kpi_history(spark: SparkSession, base: str) -> DataFrame:
+    """The customer KPIs as they stood after each delivery; a record counts from its first arrival."""
+    records = landed_records(spark, base)
+    first_seen = records.groupBy(*RECORD_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
+    return summaries.kpi_history(records, cleaning.clean_text(first_seen))
+
+
+def subscription_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Which customer and campaign traits go with subscribing, and how strongly."""
+    return summaries.subscription_drivers(silver_records(spark, base))
+
+
 def preview_rows(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     return quality.preview(landed_records(spark, base).select(*LANDED_COLUMNS), n)
 
@@ -351,3 +364,17 @@ SELECT column_index::INTEGER AS position, column_name,
        (SELECT count(*) FROM contact_records)::BIGINT AS row_count
 FROM duckdb_columns() WHERE table_name = 'contact_records'
 """
+
+KPI_HISTORY_SQL = """
+WITH first_seen AS (
+  SELECT * EXCLUDE (source_file) FROM contact_records
+  QUALIFY row_number() OVER (PARTITION BY age, job, marital, education, default_status, balance, housing, loan, contact,
+                                          day, month, duration, campaign, pdays, previous, poutcome, y
+                             ORDER BY ingested_at) = 1
+)
+SELECT d.ingested_at, count(r.ingested_at)::BIGINT AS total_customers,
+       count(*) FILTER (WHERE lower(trim(r.y, ' ')) = 'yes')::BIGINT AS subscribed_customers,
+       avg(r.age)::DOUBLE AS average_age, avg(r.balance)::DOUBLE AS average_balance, sum(r.balance)::BIGINT AS total_balance
+FROM (SELECT DISTINCT ingested_at FROM contact_records) d JOIN first_seen r ON r.ingested_at <= d.ingested_at
+GROUP BY d.ingested_at
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import dimensions as dims
 from strata.operators import transactions as txn
-from strata.plans.customers import raw_snapshots
+from strata.plans.customers import RESOLVED_SQL, raw_snapshots
 from strata.sources.tables import read_table, replace_table, table_location
 
 SOURCE = "transactions"
@@ -53,6 +53,16 @@ def transaction_signed_amounts(spark: SparkSession, base: str) -> DataFrame:
     return txn.signed_amounts(current_transactions(spark, base), read_table(spark, base, "transaction_types"))
 
 
+def balance_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's balance change between snapshots against the transactions booked in between."""
+    return txn.reconcile_balances(dims.resolve_snapshots(raw_snapshots(spark, base)), transaction_signed_amounts(spark, base))
+
+
+def month_close_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """Each month's transactions as known at its close, and what late messages and corrections made of them."""
+    return txn.month_restatement(messages(spark, base))
+
+
 def late_transaction_report(spark: SparkSession, base: str) -> DataFrame:
     return txn.late_arrivals(messages(spark, base))
 
@@ -186,3 +196,61 @@ SELECT t.transaction_id, t.customer_id, t.booked_at, lower(trim(t.type, ' ')) AS
 FROM ({TRANSACTIONS_DEDUP_SQL}) t
 LEFT JOIN (SELECT DISTINCT type, balance_effect FROM transaction_types) e ON e.type = lower(trim(t.type, ' '))
 """
+
+BALANCE_RECONCILIATION_SQL = f"""
+WITH signed AS ({TRANSACTION_SIGNED_AMOUNTS_SQL}),
+snapshots AS ({RESOLVED_SQL} SELECT * FROM resolved),
+periods AS (
+  SELECT customer_id, snapshot_date, lag(snapshot_date) OVER w AS previous_snapshot_date,
+         lag(balance) OVER w AS opening_balance, balance AS closing_balance
+  FROM snapshots WINDOW w AS (PARTITION BY customer_id ORDER BY snapshot_date)
+),
+totals AS (
+  SELECT p.*,
+         coalesce(sum(CAST(s.signed_amount AS DECIMAL(28,6))) FILTER (WHERE s.signed_amount > 0), 0) AS credits,
+         coalesce(sum(CAST(s.signed_amount AS DECIMAL(28,6))) FILTER (WHERE s.signed_amount < 0), 0) AS debits,
+         count(*) FILTER (WHERE s.transaction_id IS NOT NULL AND s.signed_amount IS NULL)::BIGINT AS unsigned_count
+  FROM periods p LEFT JOIN signed s ON s.customer_id = p.customer_id
+   AND CAST(timezone('UTC', s.booked_at) AS DATE) > p.previous_snapshot_date
+   AND CAST(timezone('UTC', s.booked_at) AS DATE) <= p.snapshot_date
+  WHERE p.previous_snapshot_date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT customer_id, snapshot_date, previous_snapshot_date, opening_balance, closing_balance,
+       round(credits, 2)::DOUBLE AS credits, round(debits, 2)::DOUBLE AS debits, unsigned_count,
+       round(closing_balance - opening_balance - credits - debits, 2)::DOUBLE AS unexplained
+FROM totals
+"""
+
+MONTH_CLOSE_RESTATEMENT_SQL = """
+WITH messages AS (
+  SELECT transaction_id, CAST(amount AS DECIMAL(28,6)) AS amount, type, ingested_at, booked_at,
+         CAST(date_trunc('month', timezone('UTC', booked_at)) AS DATE) AS month_start FROM transactions
+),
+closings AS (
+  SELECT DISTINCT month_start AS closing, timezone('UTC', CAST(month_start + INTERVAL 1 MONTH AS TIMESTAMP)) AS closes_at
+  FROM messages
+),
+closed AS (
+  SELECT * FROM (
+    SELECT * FROM closings JOIN messages ON ingested_at < closes_at
+    QUALIFY row_number() OVER (PARTITION BY closing, transaction_id
+                               ORDER BY ingested_at DESC, amount IS NULL, amount DESC, type ASC NULLS LAST, booked_at DESC) = 1
+  ) WHERE month_start = closing
+),
+final AS (
+  SELECT * FROM messages
+  QUALIFY row_number() OVER (PARTITION BY transaction_id
+                             ORDER BY ingested_at DESC, amount IS NULL, amount DESC, type ASC NULLS LAST, booked_at DESC) = 1
+)
+SELECT coalesce(c.month_start, f.month_start) AS month_start,
+       count(c.transaction_id)::BIGINT AS closed_count, count(f.transaction_id)::BIGINT AS final_count,
+       round(coalesce(sum(c.amount), 0), 2)::DOUBLE AS closed_amount, round(coalesce(sum(f.amount), 0), 2)::DOUBLE AS final_amount,
+       count(*) FILTER (WHERE c.transaction_id IS NULL)::BIGINT AS added_count,
+       count(*) FILTER (WHERE f.transaction_id IS NULL)::BIGINT AS removed_count,
+       count(*) FILTER (WHERE c.transaction_id IS NOT NULL AND f.transaction_id IS NOT NULL
+                          AND c.amount IS DISTINCT FROM f.amount)::BIGINT AS corrected_count,
+       round(coalesce(sum(f.amount), 0) - coalesce(sum(c.amount), 0), 2)::DOUBLE AS amount_change
+FROM closed c FULL JOIN final f ON c.transaction_id = f.transaction_id AND c.month_start = f.month_start
+GROUP BY 1
+"""

@@ -11,6 +11,8 @@ from strata.plans import payments as p
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (p.balance_reconciliation, p.BALANCE_RECONCILIATION_SQL),
+    (p.month_close_restatement, p.MONTH_CLOSE_RESTATEMENT_SQL),
     (c.dim_customer_snapshot, c.DIM_CUSTOMER_SNAPSHOT_SQL),
     (c.dim_customer_history_initial, c.DIM_CUSTOMER_HISTORY_INITIAL_SQL),
     (c.scd2_merge, c.SCD2_MERGE_SQL),

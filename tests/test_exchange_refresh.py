@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from strata.operators import cleaning, summaries
 from strata.plans import customers, exchange, extracts, marketing, payments, refresh
 from strata.schema import LANDED_COLUMNS, RECORD_COLUMNS
-from strata.sources.tables import fresh_location
+from strata.sources.tables import table_location
 
 
 def same_multiset(a, b):
@@ -54,20 +54,25 @@ def test_bronze_append(spark, small_dir):
     same_multiset(refresh.bronze_append(spark, small_dir), marketing.landed_records(spark, small_dir).select(*LANDED_COLUMNS))
 
 
-def test_incremental_silver_equals_full(spark, odd_dir):
-    got = refresh.incremental_silver_refresh(spark, odd_dir, runs=3)
-    same_multiset(got.select(*RECORD_COLUMNS), marketing.silver_records(spark, odd_dir))
-
-
-def test_incremental_gold_equals_full(spark, odd_dir):
-    records = marketing.landed_records(spark, odd_dir)
-    state = refresh.IncrementalSilver(spark, fresh_location(spark, "incremental-test"))
-    cut = records.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
-    state.run(records, cut)
-    state.run(records)
-    state.run(records)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.select(*RECORD_COLUMNS).schema.fields)
-    silver = marketing.silver_records(spark, odd_dir)
+def test_incremental_refresh_takes_only_new_deliveries(spark, odd_dir, tmp_path):
+    """Two calls with a delivery in between: the second takes only that one; silver and gold equal a full rebuild."""
+    landed = marketing.landed_records(spark, odd_dir)
+    days = [r[0] for r in landed.select(F.unix_micros("ingested_at")).distinct().orderBy(1).collect()]
+    first, last = days[:6], days[-1]
+    base = str(tmp_path)
+    arrivals = f"{base}/contact_records.parquet"
+    landed.where(F.unix_micros("ingested_at").isin(first)).write.parquet(arrivals)
+    refresh.incremental_silver_refresh(spark, base)
+    state = refresh.IncrementalSilver(spark, table_location(spark, "incremental", customers.source_tag(base)))
+    assert sorted(r[0] for r in state.processed().collect()) == first
+
+    landed.where(F.unix_micros("ingested_at") == last).write.mode("append").parquet(arrivals)
+    records = marketing.landed_records(spark, base)
+    assert state.run(records) == [last]
+    assert state.run(records) == []
+
+    silver = marketing.silver_records(spark, base)
+    same_multiset(refresh.incremental_silver_refresh(spark, base), silver)
     full = {
         "customer_summary": summaries.kpi_summary(silver),
         "deposit_summary": summaries.segment_summary(silver, "y"),
@@ -77,11 +82,31 @@ def test_incremental_gold_equals_full(spark, odd_dir):
         "month_summary": summaries.segment_summary(silver, "month", with_subscribers=True),
     }
     for name, want in full.items():
-        got = state.gold(name, schema)
+        got = state.gold(name)
         assert got.columns == want.columns
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
 
 
+def test_run_per_delivery_equals_catching_up(spark, odd_dir, tmp_path):
+    """Deliveries taken one by one, a broken run among them, leave the same state as one run over all."""
+    landed = marketing.landed_records(spark, odd_dir)
+    days = [r[0] for r in landed.select(F.unix_micros("ingested_at")).distinct().orderBy(1).collect()][:4]
+    daily, at_once = (refresh.IncrementalSilver(spark, str(tmp_path / name)) for name in ("daily", "at_once"))
+    for n in range(1, len(days) + 1):
+        assert daily.run(refresh.delivered(landed, days[:n])) == [days[n - 1]]
+    # A run that stored silver rows but broke off before completing.
+    daily.silver().selectExpr("*", "0L AS delivery", "'x' AS record_key").write.parquet(f"{daily.silver_path}/run=broken")
+    assert at_once.run(refresh.delivered(landed, days)) == days
+    same_multiset(daily.silver(), at_once.silver())
+    columns = ["delivery", "summary", "segment", "rows", "subscribed", "age_sum", "balance_sum"]
+    same_multiset(daily._partials().select(*columns), at_once._partials().select(*columns))
+
+
+def test_delivery_filter_reaches_the_scan(spark, odd_dir):
+    plan = refresh.delivered(marketing.landed_records(spark, odd_dir), [1_700_000_000_000_000])._jdf.queryExecution().toString()
+    assert "EqualTo(ingested_at," in plan
+
+
 def test_medallion_refresh(spark, small_dir):
     got = dict(refresh.medallion_refresh(spark, small_dir).collect())
     assert len(got) == 11

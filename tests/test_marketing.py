@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.stat import ChiSquareTest
+from pyspark.sql import functions as F
 
 from strata.plans import marketing as m
 from tests.oracle import assert_same_rows
@@ -27,6 +30,7 @@ CASES = [
     (m.segment_shares, m.SEGMENT_SHARES_SQL),
     (m.month_channel_pivot, m.MONTH_CHANNEL_PIVOT_SQL),
     (m.job_balance_bands, m.JOB_BALANCE_BANDS_SQL),
+    (m.kpi_history, m.KPI_HISTORY_SQL),
     (m.validate_records, m.VALIDATE_RECORDS_SQL),
     (m.table_profile, m.TABLE_PROFILE_SQL),
 ]
@@ -57,3 +61,23 @@ def test_preview_rows(spark, small_dir):
     assert len(got.columns) == 19
     # Every previewed row exists in the input.
     assert got.exceptAll(m.landed_records(spark, small_dir)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_subscription_drivers_match_spark_ml(spark, small_dir, odd_dir, which):
+    base = small_dir if which == "small" else odd_dir
+    got = {r["trait"]: r for r in m.subscription_drivers(spark, base).collect()}
+    silver = m.silver_records(spark, base).select(
+        F.coalesce(F.col("y") == "yes", F.lit(False)).cast("double").alias("label"),
+        *[F.coalesce(F.concat(F.lit("="), c), F.lit("missing")).alias(c) for c in got],
+    )
+    indexed = [f"{c}_index" for c in got]
+    coded = StringIndexer(inputCols=list(got), outputCols=indexed).fit(silver).transform(silver)
+    vectors = VectorAssembler(inputCols=indexed, outputCol="features").transform(coded)
+    want = ChiSquareTest.test(vectors, "features", "label", flatten=True).orderBy("featureIndex").collect()
+    assert len(got) == 9
+    for trait, test in zip(got, want):
+        row = got[trait]
+        assert row["degrees_of_freedom"] == row["distinct_values"] - 1 == test["degreesOfFreedom"]
+        assert row["chi_square"] == pytest.approx(test["statistic"], rel=1e-9, abs=1e-9)
+        assert row["p_value"] == pytest.approx(test["pValue"], abs=1e-6)
