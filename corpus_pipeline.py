@@ -1,7 +1,8 @@
 """From raw documents to encoded training text, stage by stage.
 
 Every stage takes the documents its predecessor kept and returns documents with
-the same columns; the last returns their token ids. `run` stores each stage's
+the same columns; the last returns their token ids. Rows without a `doc_id` are
+cleaned by language only: the other stages leave them as they are. `run` stores each stage's
 result as Parquet in the session's shared folder and reads it back for the next.
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import contamination, language, neighbours, pieces, suffixes
+from strata.llm.batches import one_row_each
 from strata.llm.queries import tokenizer_path
 from strata.sources.tables import fresh_location, read_table
 
@@ -22,13 +24,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of every group of near duplicates."""
+    """Keep one document, that of the smallest id, of every group of near duplicates, and one row for each id."""
+    docs = one_row_each(docs)
     extra = neighbours.group_near_duplicates(docs).where("NOT kept").select("doc_id")
     return docs.hint("merge").join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings that an earlier document holds; drop documents of which only white space is left."""
+    """Cut strings that an earlier document holds; drop documents of which only white space is left.
+
+    Of rows that share an id, one is kept.
+    """
+    docs = one_row_each(docs)
     cut = suffixes.remove_repeats(docs).where("n_removed > 0")
     changed = cut.select("doc_id", suffixes.whole_characters(F.col("kept")).alias("kept"))
     text = F.coalesce("kept", "text")

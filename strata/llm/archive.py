@@ -36,7 +36,7 @@ def write_archive(pages: DataFrame, location: str, min_revisit_bytes: int = 1000
     Among records with equal payloads of at least `min_revisit_bytes`, the one
     with the largest page id is the response and the others are revisits of it;
     every smaller payload makes a response. A null html is an empty payload.
-    Rows that repeat a page id each get a record.
+    Rows that repeat a page id each get a record; a row without one gets a response without an id.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     records = pages.select("page_id", "url", payload.alias("payload")).select(
@@ -77,11 +77,13 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
     def field(pattern: str) -> Column:
         return F.regexp_extract("header", pattern, 1)
 
-    refers_to = field(r"\nWARC-Refers-To: <urn:page:(-?\d+)>")
+    def page(name: str) -> Column:
+        return F.nullif(field(rf"\n{name}: <urn:page:(-?\d+)>"), F.lit("")).cast("bigint")
+
     headers = spark.read.parquet(f"{location}/headers").select(
-        field(r"\nWARC-Record-ID: <urn:page:(-?\d+)>").cast("bigint").alias("page_id"),
+        page("WARC-Record-ID").alias("page_id"),
         field(r"\nWARC-Type: (\w+)").alias("record_type"),
-        F.when(refers_to != "", refers_to).cast("bigint").alias("refers_to"),
+        page("WARC-Refers-To").alias("refers_to"),
         "header", "digest",
     )
     return headers.join(read_payloads(spark, location), "digest")

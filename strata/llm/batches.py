@@ -1,4 +1,4 @@
-"""Reading text columns of Arrow batches as flat byte arrays, and the train/held-out split of documents."""
+"""Text columns of Arrow batches as flat byte arrays, keys of documents, and their train/held-out split."""
 
 from __future__ import annotations
 
@@ -10,6 +10,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_NO_KEY = -(1 << 63)  # stands for a null key inside the operators, and sorts before all others
+
+
+def filled_key(key: str) -> Column:
+    """The key as a number that is never null; `null_keys` turns it back."""
+    return F.coalesce(F.col(key).cast("bigint"), F.lit(_NO_KEY))
+
+
+def null_keys(frame: DataFrame) -> DataFrame:
+    """The rows with `doc_id` null again where `filled_key` has filled it."""
+    return frame.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_KEY)))
+
+
+def one_row_each(documents: DataFrame) -> DataFrame:
+    """One row for each `doc_id`: of rows that share one, that of the smallest text. Rows without a `doc_id` all stay.
+
+    Only the ids are shuffled to find those that repeat; their rows alone are then compared.
+    """
+    repeated = documents.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return documents
+    rank = F.struct(F.isnull("text").alias("_missing"), "text", *[F.col(f"`{c}`") for c in documents.columns if c != "text"])
+    first = documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(rank).alias("_row"))
+    first = first.select(*[F.col("_row").getField(c).alias(c) for c in documents.columns])
+    return documents.join(repeated, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns]).union(first)
+
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column and the n+1 offsets of its rows; a null row is empty."""

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.batches import filled_key, null_keys
+
 BINS = 256
 BITS = 4
 _SHINGLE = 8  # bytes
@@ -90,6 +92,7 @@ def with_next(documents: DataFrame, ranges: int) -> DataFrame:
     A range holds its documents by descending `doc_id`, then text; the document that follows its last one comes
     after them as a guest. The guest of the lowest range is the very first document.
     """
+    documents = documents.select(filled_key("doc_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     bounds = _bounds(documents, ranges)
     tops = _first_of_ranges(documents, bounds)
     order = sorted(tops, reverse=True)
@@ -112,7 +115,7 @@ def with_next(documents: DataFrame, ranges: int) -> DataFrame:
                     )
 
     schema = "range bigint, guest boolean, doc_id bigint, text string"
-    dealt = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(deal, schema)
+    dealt = documents.mapInArrow(deal, schema)
     return dealt.repartition("range").sortWithinPartitions("range", "guest", F.desc("doc_id"), "text")
 
 
@@ -128,7 +131,8 @@ def compare_edited(documents: DataFrame) -> DataFrame:
 
     The edited text has its last third of code points replaced by as many from
     the start of the next document, by descending `doc_id` (after the last, the
-    first). Null texts are empty. A single document is its own next one.
+    first). Null texts are empty. A single document is its own next one. Rows
+    that share a `doc_id` follow each other by text; those without one come last.
     """
     # Several ranges for each partition, so that partitions are of similar size.
     ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -158,7 +162,7 @@ def compare_edited(documents: DataFrame) -> DataFrame:
         if out:
             yield _batch(out)
 
-    return with_next(documents, ranges).mapInArrow(run, schema)
+    return null_keys(with_next(documents, ranges).mapInArrow(run, schema))
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

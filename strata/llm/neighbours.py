@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import packed
-from strata.llm.batches import row_groups, utf8
+from strata.llm.batches import one_row_each, row_groups, utf8
 
 BANDS, ROWS = 24, 4
 BITS = 4
@@ -145,9 +145,12 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     Documents are linked when their sets of `width`-word shingles (A-Z folded)
     overlap by at least `percent` of their union; `component_id` is the smallest
     `doc_id` reachable by links and `kept` marks the document that bears it. A
-    document without words, or null, is linked with nothing. Rows that repeat a
-    `doc_id` should be made distinct first. Other columns are ignored.
+    document without words, or null, is linked with nothing. Of rows that share a
+    `doc_id` only that of the smallest text counts. A row without a `doc_id` gets
+    the component of the documents with an equal set, or null if there are none.
+    Other columns are ignored.
     """
+    documents = one_row_each(documents.select("doc_id", "text"))
     sketches = packed.keep(sketch(documents, width))
     classes = sketches.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"))
     classes = packed.keep(classes)
@@ -188,7 +191,7 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
         sketches.select("doc_id", "n_shingles", "digest")
         .join(classes.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component")), "digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import row_groups, utf8
+from strata.llm.batches import filled_key, null_keys, row_groups, utf8
 from strata.sources.tables import fresh_location
 
 BLOCK_BYTES = 2 << 20
@@ -158,6 +158,7 @@ def free_shuffles(spark: SparkSession) -> None:
 
 def pack(documents: DataFrame, key: str = "doc_id", text: str = "text", ordered: bool = False) -> Packed:
     """Store the texts as blocks of about `BLOCK_BYTES` (a longer text is a block of its own); null texts are empty.
+    A null key comes before all others, and is null again in what `with_answers` returns.
 
     With `ordered`, blocks of a smaller number hold documents of smaller keys, and of smaller texts for equal keys.
     """
@@ -182,7 +183,7 @@ def pack(documents: DataFrame, key: str = "doc_id", text: str = "text", ordered:
                 made += 1
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = documents.select(F.col(key).cast("bigint").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = documents.select(filled_key(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     if ordered:
         rows = rows.repartitionByRange(buckets, "key").sortWithinPartitions("key", "text")
     rows = rows.mapInArrow(run, "block bigint, ids binary, offsets binary, data binary")
@@ -301,7 +302,8 @@ def with_answers(
         parts = [batch.cast(empty) for row in range(blocks.num_rows) for batch in run(Block.of(blocks, row), joined)]
         return pa.Table.from_batches(parts, empty)
 
-    return packed.blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)
+    rows = packed.blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)
+    return null_keys(rows) if "doc_id" in rows.columns else rows
 
 
 def _arrow_schema(ddl: str) -> list[pa.Field]:
