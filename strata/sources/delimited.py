@@ -7,12 +7,12 @@ breaks are quoted with quotes doubled, and padding is never trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import strip_spaces
-from strata.schema import EXTRACT_HEADER, INTEGER_COLUMNS
+from strata.schema import EXTRACT_HEADER, INTEGER_COLUMNS, RECORD_COLUMNS
 
 # On reading, the parser reports an unquoted empty field as the null marker
 # and a quoted one as the empty value; with distinct settings the two stay
@@ -43,20 +43,34 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str |
     return reader.csv(path)
 
 
-def read_extract_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Land a delimited marketing extract (header named as in the source system) as bronze rows.
+def read_extract_files(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """The records of delimited extract files with a header line each, plus `source_file`, the file's name.
 
-    Every field is read as text, `default` is renamed `default_status`, and
-    the integer columns are cast strictly after stripping U+0020, so padding
-    is accepted but a malformed number fails the load instead of turning
-    into NULL. Empty fields, quoted or not, are NULL.
+    Every field goes to the column that its own file's header names, whatever
+    the order of the columns or the case of the names; `default` becomes
+    `default_status`. A file whose header doesn't name exactly the 17 columns
+    fails the load, and so does a malformed number. Integers may be padded with
+    U+0020. Empty fields, quoted or not, are NULL.
     """
-    header = T.StructType([T.StructField(c, T.StringType(), True) for c in EXTRACT_HEADER])
-    raw = (
-        spark.read.options(sep=sep, header="true", quote='"', escape='"', mode="FAILFAST", enforceSchema="true",
-                           ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-        .schema(header)
-        .csv(path)
+    schema = ", ".join(f"field{i} string" for i in range(len(EXTRACT_HEADER)))
+    lines = (
+        spark.read.options(**{**_COMMON, "header": "false"}, sep=sep, mode="FAILFAST", multiLine="true")
+        .schema(schema).csv(path)
+        .select(F.col("_metadata.file_name").alias("source_file"), F.array(*[f"field{i}" for i in range(len(EXTRACT_HEADER))]).alias("fields"))
     )
-    typed = raw.withColumnsRenamed({"default": "default_status"})
-    return typed.withColumns({c: F.nullif(strip_spaces(c), F.lit("")).cast("int") for c in INTEGER_COLUMNS})
+    names = F.transform("fields", lambda name: F.lower(name))
+    is_header = F.coalesce(F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(EXTRACT_HEADER)]), F.lit(False))
+    headers = lines.where(is_header).groupBy("source_file").agg(F.max(names).alias("names"))
+    known = F.coalesce("names", F.raise_error(F.concat(F.lit("header doesn't name the record columns: "), "source_file")).cast("array<string>"))
+    rows = lines.where(~is_header).join(headers, "source_file", "left").select("source_file", "fields", known.alias("names"))
+
+    def value(column: str, header: str) -> Column:
+        text = F.get("fields", (F.array_position("names", header) - 1).cast("int"))
+        return F.nullif(strip_spaces(text), F.lit("")).cast("int") if column in INTEGER_COLUMNS else F.nullif(text, F.lit(""))
+
+    return rows.select(*[value(c, h).alias(c) for c, h in zip(RECORD_COLUMNS, EXTRACT_HEADER)], "source_file")
+
+
+def read_extract_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """The 17 record columns of delimited extract files, as `read_extract_files` reads them."""
+    return read_extract_files(spark, path, sep).drop("source_file")

@@ -86,3 +86,20 @@ def test_create_layers_twice(spark, tmp_path):
     assert catalog.create_layers(spark, str(tmp_path / "lake")) == names
     assert spark.table("silver.customer_clean").columns == spark.table("bronze.customer_raw").columns
     assert spark.table("gold.customer_summary").count() == 0
+
+
+def test_columns_follow_each_file_header(spark, tmp_path):
+    header, *rows = [line.split(";") for line in EDGE_CSV.splitlines()[:3]]
+    (tmp_path / "plain.csv").write_text("\n".join(";".join(line) for line in [header, *rows]) + "\n")
+    turned = [[name.upper() for name in header[::-1]], *[row[::-1] for row in rows]]
+    (tmp_path / "turned.csv").write_text("\n".join(";".join(line) for line in turned) + "\n")
+    got = delimited.read_extract_files(spark, str(tmp_path))
+    plain, other = (sorted(got.where(got["source_file"] == f).drop("source_file").collect()) for f in ("plain.csv", "turned.csv"))
+    assert plain == other and len(plain) == 2
+
+
+def test_unknown_header_fails_landing(spark, tmp_path):
+    # A made-up header that names one column twice.
+    (tmp_path / "bad.csv").write_text(EDGE_CSV.replace("marital", "job", 1))
+    with pytest.raises(Exception, match="header doesn't name"):
+        delimited.read_extract_csv(spark, str(tmp_path)).collect()
