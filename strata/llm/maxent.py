@@ -2,23 +2,29 @@
 
 Every word belongs to one of `CLASSES` classes and within it to one of
 `MEMBERS` groups, both taken from its hash. A class-factored softmax predicts
-the class from the preceding word, the preceding two and the word before the
-last (a skip feature), then the group given the class. Within its group a word
-has the share of its smoothed corpus count. Words never seen in training keep
-the share that smoothing leaves for them.
-
-Counts are gathered over the whole corpus. The weights are trained in rounds:
-every task takes gradient steps over its own blocks from the common weights,
-and the tasks' changes are averaged.
+the class from the context, then the group given the class. Within its group a
+word has the share of its smoothed corpus count. Words never seen in training
+keep the share that smoothing leaves for them.
+
+The features are pairs of a context and an outcome that follows it in training:
+contexts are the preceding word, the word before the last (a skip feature) and
+the preceding two. There are as many features as the corpus has such pairs.
+They are dealt by their hash into ranges, which blocks ask for the features
+they hold, so no task and no driver ever has all of them.
+
+Of all distributions that give a context's features their discounted share in
+the corpus, the one of largest entropy relative to a prior is a softmax: the
+logarithm of the prior plus one weight for each feature. Because the contexts
+of one kind don't overlap, its weights follow exactly from the corpus counts.
+Single words start from the corpus shares, the preceding two from the mean of
+the two single-word predictions. A training token is left out of the counts
+that predict it, so texts seen in training aren't scored by their own words.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,22 +32,12 @@ from strata.llm import packed
 from strata.llm.packed import Block
 
 CLASSES = MEMBERS = 32
-CLASS_ROWS, MEMBER_ROWS = 4096, 8192
-ROUNDS = 2
-_BATCH = 8192
-_RATE = 0.15
+_CLASS, _CONTEXT = np.uint64(6), np.uint64(11)  # low bits of a feature key: training flag, member, class
+_ONE = np.uint64(1)
+_DISCOUNT = 0.75
 _END = np.uint64(0x5851F42D4C957F2D)
-_SLICE = 8192  # weights that travel together
-_FAN_IN = 64
-
-
-@dataclass
-class Corpus:
-    """Totals of the training tokens: all, distinct, and the smoothed count mass of each group of words."""
-
-    tokens: int
-    distinct: int
-    mass: np.ndarray  # classes x members
+# How often a token or a feature was seen, its class in the same context, and the context; the distinct outcomes of both.
+_SEEN = np.dtype([("n", "i8"), ("in_class", "i8"), ("in_context", "i8"), ("members", "u1"), ("classes", "u1")])
 
 
 def tokens_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -68,62 +64,54 @@ def _contexts(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return packed.mix(one + np.uint64(1)), packed.mix(one * np.uint64(3) + two), packed.mix(two + np.uint64(2))
 
 
-class Model:
-    """Weights of the class layer and of the member layer, added to the logarithm of each group's corpus mass."""
-
-    def __init__(self, mass: np.ndarray, weights: np.ndarray | None = None):
-        size = CLASS_ROWS * CLASSES + MEMBER_ROWS * MEMBERS
-        self.weights = np.zeros(size, np.float32) if weights is None else weights.astype(np.float32)
-        self.by_class = self.weights[: CLASS_ROWS * CLASSES].reshape(CLASS_ROWS, CLASSES)
-        self.by_member = self.weights[CLASS_ROWS * CLASSES :].reshape(MEMBER_ROWS, MEMBERS)
-        share = (mass + 1e-3) / (mass + 1e-3).sum()
-        self.class_bias = np.log(share.sum(axis=1)).astype(np.float32)
-        self.member_bias = np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)
-
-    def predict(self, contexts, classes):
-        """Feature rows and probabilities of both layers; the member layer is that of each token's own class."""
-        upper = [(c % np.uint64(CLASS_ROWS)).astype(np.int64) for c in contexts]
-        lower = [((c + classes.astype(np.uint64) * np.uint64(0x9E3779B1)) % np.uint64(MEMBER_ROWS)).astype(np.int64) for c in contexts[::2]]
-        return upper, _softmax(self.class_bias + sum(self.by_class[r] for r in upper)), lower, _softmax(
-            self.member_bias[classes] + sum(self.by_member[r] for r in lower)
-        )
-
-    def train(self, tokens: np.ndarray, first: np.ndarray, squares: list[np.ndarray]) -> None:
-        """Gradient steps over the tokens of whole documents, with a rate per weight that falls as it moves."""
-        contexts, (classes, members) = _contexts(tokens, first), _group(tokens)
-        for at in range(0, len(tokens), _BATCH):
-            part = slice(at, at + _BATCH)
-            upper, p, lower, q = self.predict([c[part] for c in contexts], classes[part])
-            each = np.arange(len(p))
-            p[each, classes[part]] -= 1
-            q[each, members[part]] -= 1
-            for table, rows, error, square in ((self.by_class, upper, p, squares[0]), (self.by_member, lower, q, squares[1])):
-                slope = np.zeros_like(table)
-                for r in rows:
-                    order = np.argsort(r.astype(np.uint16), kind="stable")  # 16-bit keys are sorted by radix
-                    ranked = r[order]
-                    starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-                    slope[ranked[starts]] += np.add.reduceat(error[order], starts, axis=0)
-                square += slope * slope
-                table -= _RATE * slope / np.sqrt(square + 1)
-
-    def log_shares(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each token's group in its context."""
-        contexts, (classes, members) = _contexts(tokens, first), _group(tokens)
-        out = np.zeros(len(tokens))
-        for at in range(0, len(tokens), _BATCH):
-            part = slice(at, at + _BATCH)
-            _, p, _, q = self.predict([c[part] for c in contexts], classes[part])
-            each = np.arange(len(p))
-            out[part] = np.log(np.maximum(p[each, classes[part]], 1e-30)) + np.log(np.maximum(q[each, members[part]], 1e-30))
-        return out
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+def features(tokens: np.ndarray, first: np.ndarray, used: np.ndarray, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Feature keys of every token: those of the preceding word followed by the skip features, and of the preceding two.
+
+    `used` tells the training tokens, `mask` the bits of a context's hash that count.
+    """
+    one, pair, skip = _contexts(tokens, first)
+    classes, members = _group(tokens)
+    low = ((classes << 6) | (members << 1) | used).astype(np.uint64)
+    mask = mask >> _CONTEXT << _CONTEXT
+    return np.concatenate([(one & mask) | low, (skip & mask) | low]), (pair & mask) | low
+
+
+def _softmax(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, prior: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Probability of outcomes seen `n` times in a context of `total` tokens and `kinds` outcomes; `own` ones leave one out.
+
+    An outcome's weight is log(1 + (n - d) / (d * kinds * prior)), or 0 if never seen, and total / (d * kinds) normalises.
+    """
+    kinds, n, total = kinds - (own & (n == 1)), n - own, total - own
+    return np.where(total > 0, (np.maximum(n - _DISCOUNT, 0) + _DISCOUNT * kinds * prior) / np.maximum(total, 1), prior)
+
+
+def predict(seen: np.ndarray, upper: np.ndarray, lower: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of a feature's class in its context, and of its group given the class, from priors of both."""
+    return (
+        _softmax(seen["in_class"], seen["in_context"], seen["classes"], upper, own),
+        _softmax(seen["n"], seen["in_class"], seen["members"], lower, own),
+    )
+
+
+def tally(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What the corpus has seen of each feature, from the training tokens that every block with it counted."""
+    order = np.argsort(keys)
+    ranked, n = keys[order], counts[order].astype(np.int64)
+
+    def runs(bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        new = np.ones(len(ranked), bool)
+        new[1:] = (ranked[1:] >> bits) != (ranked[:-1] >> bits)
+        return np.flatnonzero(new), np.cumsum(new) - 1
+
+    (groups, group), (classes, of_class), (contexts, context) = runs(_ONE), runs(_CLASS), runs(_CONTEXT)
+    n_group, n_class, n_context = (np.add.reduceat(n, starts) for starts in (groups, classes, contexts))
+    out = np.empty(len(keys), _SEEN)
+    out["n"][order] = n_group[group]
+    out["in_class"][order] = n_class[of_class]
+    out["in_context"][order] = n_context[context]
+    out["members"][order] = np.add.reduceat((n_group > 0).astype(np.int64), group[classes])[of_class]
+    out["classes"][order] = np.add.reduceat((n_class > 0).astype(np.int64), of_class[contexts])[context]
+    return out
 
 
 def _used(block: Block, held_out) -> np.ndarray:
@@ -131,59 +119,22 @@ def _used(block: Block, held_out) -> np.ndarray:
     return np.array([not held_out(i) for i in block.ids.tolist()], bool)
 
 
-def _training_tokens(block: Block, held_out) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens and document starts of the block's training documents."""
+def _features_of(block: Block, held_out, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     tokens, first = tokens_of(block)
-    used = _used(block, held_out)
-    sizes = np.diff(first)
-    return tokens[np.repeat(used, sizes)], np.concatenate([[0], np.cumsum(sizes[used])])
+    return features(tokens, first, np.repeat(_used(block, held_out), np.diff(first)), mask)
 
 
-def _average(parts: DataFrame) -> np.ndarray:
-    """Token-weighted mean of the tasks' weight changes (`slice`, `part`, `tokens`, `change`), summed in two steps."""
+def _seen_features(store: packed.Packed, held_out, kind: int, ranges: int) -> DataFrame:
+    """Answers to the blocks' distinct features: single words (`kind` 0) or the preceding two (1)."""
+    mask = store.short
 
-    def add(table: pa.Table) -> pa.Table:
-        total, tokens = np.zeros(_SLICE), 0
-        for change, n in zip(table.column("change"), table.column("tokens").to_pylist()):
-            total += np.frombuffer(change.as_py(), np.float64)
-            tokens += n
-        return pa.Table.from_pydict({
-            "slice": table.column("slice")[:1], "part": table.column("part")[:1], "tokens": [tokens], "change": [total.tobytes()],
-        })
+    def ask(block: Block):
+        keys = _features_of(block, held_out, mask)[kind]
+        first, _, times = packed.distinct(keys)
+        keys = keys[first]
+        yield packed.question(block.block, keys, (times * (keys & _ONE).astype(np.int64)).astype(np.uint32), ranges)
 
-    schema = "slice bigint, part bigint, tokens bigint, change binary"
-    nearby = parts.withColumn("part", F.floor(F.col("part") / _FAN_IN)).groupBy("slice", "part").applyInArrow(add, schema)
-    rows = nearby.groupBy("slice").applyInArrow(add, schema).orderBy("slice").collect()
-    return np.concatenate([np.frombuffer(r["change"], np.float64) / max(r["tokens"], 1) for r in rows]) if rows else np.zeros(0)
-
-
-def train(store: packed.Packed, corpus: Corpus, held_out) -> Model:
-    """Fit the weights in `ROUNDS` rounds; every training document is used in one of them."""
-    model = Model(corpus.mass)
-    for turn in range(ROUNDS):
-        weights = model.weights.copy()
-
-        def steps(batches):
-            local = Model(corpus.mass, weights.copy())
-            squares, seen = [np.zeros_like(local.by_class), np.zeros_like(local.by_member)], 0
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    tokens, first = _training_tokens(Block.of(batch, row), held_out)
-                    if len(tokens):
-                        local.train(tokens, first, squares)
-                        seen += len(tokens)
-            if seen:
-                change = ((local.weights - weights).astype(np.float64) * seen).reshape(-1, _SLICE)
-                yield pa.RecordBatch.from_pydict({
-                    "slice": np.arange(len(change)), "part": np.full(len(change), TaskContext.get().partitionId()),
-                    "tokens": np.full(len(change), seen), "change": [c.tobytes() for c in change],
-                })
-
-        blocks = store.blocks.where(F.pmod(F.xxhash64("block"), F.lit(ROUNDS)) == turn)
-        change = _average(blocks.mapInArrow(steps, "slice bigint, part bigint, tokens bigint, change binary"))
-        if len(change):
-            model = Model(corpus.mass, weights + change)
-    return model
+    return packed.keep(packed.answer(packed.each_block(store, packed.QUESTION, ask), "u4", tally))
 
 
 def score_texts(documents: DataFrame, held_out) -> DataFrame:
@@ -195,7 +146,7 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     to U+000D with A-Z folded; an end follows each text. A null text is empty.
     """
     store = packed.pack(documents)
-    ranges = store.ranges
+    ranges, mask = store.ranges, store.short
 
     def ask(block: Block):
         tokens, starts = tokens_of(block)
@@ -210,41 +161,58 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         out[order] = np.add.reduceat(counts[order].astype(np.int64), first)[run]
         # One block per key also reports it, in the sign, for the totals.
         out[order[first]] = -out[order[first]] - 1
-        return out
+        seen = np.zeros(len(keys), _SEEN)
+        seen["n"] = out
+        return seen
 
     counts = packed.keep(packed.answer(packed.each_block(store, packed.QUESTION, ask), "u4", add))
 
     def totals(block: Block, values: np.ndarray):
         keys = packed.unique(tokens_of(block)[0])
-        own = values < 0
-        seen, (classes, members) = -values[own] - 1, _group(keys[own])
+        own = values["n"] < 0
+        seen, (classes, members) = -values["n"][own] - 1, _group(keys[own])
         cell = (classes * MEMBERS + members)[seen > 0]
         seen = seen[seen > 0]
         n, distinct = (np.bincount(cell, w, CLASSES * MEMBERS).astype(np.int64) for w in (seen, None))
         full = np.flatnonzero(n)
         yield pa.RecordBatch.from_pydict({"cell": full, "tokens": n[full], "words": distinct[full]})
 
-    cells = packed.with_answers(store, counts, "i8", "cell bigint, tokens bigint, words bigint", totals)
+    cells = packed.with_answers(store, counts, _SEEN, "cell bigint, tokens bigint, words bigint", totals)
     mass, n_tokens, n_words = np.zeros(CLASSES * MEMBERS), 0, 0
     for row in cells.groupBy("cell").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect():
         mass[row["cell"]] = row["tokens"] + row["words"]
         n_tokens, n_words = n_tokens + row["tokens"], n_words + row["words"]
-    corpus = Corpus(n_tokens, n_words, mass.reshape(CLASSES, MEMBERS))
-    model = train(store, corpus, held_out)
+    mass, places = mass.reshape(CLASSES, MEMBERS), n_tokens + n_words + 1
+    share = (mass + 1e-3) / (mass + 1e-3).sum()
+    by_class = share.sum(axis=1)
+    by_member = share / by_class[:, None]
+    answers = counts
+    for kind in (0, 1):
+        seen = _seen_features(store, held_out, kind, 2 * ranges)
+        answers = answers.unionByName(seen.withColumn("range", F.col("range") + (1 + 2 * kind) * ranges))
+    packed.free_shuffles(store.spark)
 
     def score(block: Block, values: np.ndarray):
         tokens, first = tokens_of(block)
-        count = np.where(values < 0, -values - 1, values)[packed.distinct(tokens)[1]]
-        base = np.log10((count + 1) / (corpus.tokens + corpus.distinct + 1))
+        words, place, _ = packed.distinct(tokens)
+        count = values["n"][: len(words)]
+        count = np.where(count < 0, -count - 1, count)[place]
+        base = np.log10((count + 1) / places)
         classes, members = _group(tokens)
-        inside = np.log((count + 1) / np.maximum(corpus.mass[classes, members], 1))
-        known = (inside + model.log_shares(tokens, first) + np.log1p(-1 / (corpus.tokens + corpus.distinct + 1))) / np.log(10)
+        inside = np.log((count + 1) / np.maximum(mass[classes, members], 1))
+        singles, pairs = features(tokens, first, np.repeat(_used(block, held_out), np.diff(first)), mask)
+        at, single, _ = packed.distinct(singles)
+        seen, own = values[len(words) :], (pairs & _ONE).astype(np.int64)
+        upper, lower = predict(seen[: len(at)][single], np.tile(by_class[classes], 2), np.tile(by_member[classes, members], 2), np.tile(own, 2))
+        upper, lower = (p.reshape(2, -1).mean(axis=0) for p in (upper, lower))
+        upper, lower = predict(seen[len(at) :][packed.distinct(pairs)[1]], upper, lower, own)
+        known = (inside + np.log(upper * lower) + np.log1p(-1 / places)) / np.log(10)
         starts = first[:-1]
         yield pa.RecordBatch.from_pydict({
             "doc_id": block.ids, "n_tokens": np.diff(first), "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
-            "train_tokens": np.full(len(starts), corpus.tokens), "base_score": np.add.reduceat(base, starts),
+            "train_tokens": np.full(len(starts), n_tokens), "base_score": np.add.reduceat(base, starts),
             "score": np.add.reduceat(np.where(count > 0, known, base), starts),
         })
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return packed.with_answers(store, counts, "i8", schema, score)
+    return packed.with_answers(store, answers, _SEEN, schema, score)

@@ -177,6 +177,26 @@ def test_scores_count_whole_texts_and_beat_single_words(spark, nothing):
     assert maxent.score_texts(nothing, lambda i: False).count() == 0
 
 
+def test_scores_know_as_many_contexts_as_the_corpus_has(spark):
+    # Made-up texts of 20,000 pairs of words; the first word of a pair decides the second.
+    draw = random.Random(7)
+    rows = [(i, " ".join(f"a{k} b{k * 7919 % 20000}" for k in draw.sample(range(20000), 4000))) for i in range(30)]
+    scores = maxent.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), lambda i: i % 5 == 2)
+    for row in scores.where("doc_id % 5 = 2").collect():
+        # A group known for sure is worth log10(1024) = 3 over its corpus share, at every second token.
+        assert (row["score"] - row["base_score"]) / row["n_tokens"] > 1
+
+
+def test_softmax_over_all_groups_sums_to_one():
+    # One context that was seen with some groups, asked for all of them.
+    groups = np.arange(maxent.CLASSES * maxent.MEMBERS)
+    counts = np.where(groups % 37 == 0, groups % 5 + 1, 0)
+    prior = np.random.default_rng(3).dirichlet(np.ones(maxent.CLASSES))
+    seen = maxent.tally((groups << 1).astype(np.uint64), counts)
+    upper, lower = maxent.predict(seen, prior[groups // maxent.MEMBERS], prior[groups % maxent.MEMBERS], np.zeros(len(groups), int))
+    assert abs((upper * lower).sum() - 1) < 1e-9
+
+
 def test_archive_round_trip(spark, tmp_path):
     # Made-up pages: copies above and below the size limit, no html, and a URL with a line break.
     large, small = "<p>é</p>\r\n\r\n" * 200, "<p>x</p>"
