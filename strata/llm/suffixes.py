@@ -1,13 +1,13 @@
-"""Removal of byte strings that an earlier document already holds, by difference-cover suffix sorting.
+"""Removal of byte strings that an earlier document already holds, by fingerprints and a difference cover.
 
 Two equal strings of `LENGTH` bytes, wherever they start, have a common offset
 at which both of their suffixes are sampled, if positions are sampled by a
-difference cover. So the sampled suffixes are sorted first: bytes are named by
+difference cover. So the sampled positions are compared first: bytes are named by
 triples, triples by triples of names, and so on until a name stands for 27
 bytes. Only where a sampled suffix shares its name with another can a repeat
-lie; the remaining suffixes there are merged in, each named by two overlapping
-27-byte names that span `LENGTH` bytes, and equal neighbours in the sorted
-order are compared by document.
+lie; the remaining positions there are looked up too, each named by two overlapping
+27-byte names that span `LENGTH` bytes, and equal names are compared by
+document. Names are hashes: suffixes are never put in order.
 """
 
 from __future__ import annotations
