@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import archive, contamination, fingerprints, language, maxent, neighbours, pieces, quality, repeats, suffixes
+from strata.llm import archive, contamination, fingerprints, identifiers, language, maxent, neighbours, phrases, pieces, quality, repeats, search, suffixes
 from strata.llm.batches import fold
 from strata.sources.tables import fresh_location, read_table
 
@@ -94,3 +94,28 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     """Language-model scores of every document, learned from the documents outside the held-out seventh."""
     scores = maxent.score_texts(read_table(spark, base, "documents"), lambda key: zlib.crc32(str(key).encode()) % 7 == 2)
     return scores.select("doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def language_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrases.mine_phrases(read_table(spark, base, "documents"))
+
+
+def personal_identifiers(spark: SparkSession, base: str) -> DataFrame:
+    """Personal identifiers of every document: how many the rules find, a digest of these, and all spans."""
+    found = identifiers.find_identifiers(read_table(spark, base, "documents"))
+    kinds = F.transform("seeds", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, order))).cast("bigint").alias(f"n_{kind}")
+        for order, kind in enumerate(identifiers.KINDS)
+    ]
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(identifiers.written(F.col("seeds")).cast("binary"), 256).alias("base_sha256"),
+        identifiers.written(F.concat("seeds", "discovered")).alias("spans"),
+    )
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(search.build_index(read_table(spark, base, "documents")), read_table(spark, base, "benchmark"))
