@@ -12,6 +12,8 @@ adaptive execution broadcasts or splits by measured size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,15 +43,15 @@ def _choice_order() -> list[Column]:
     ]
 
 
-def latest_transactions(messages: DataFrame) -> DataFrame:
-    """One current row per transaction_id: the latest arrival wins, ties broken deterministically.
+def latest_transactions(messages: DataFrame, keys: Sequence[str] = ("transaction_id",)) -> DataFrame:
+    """One current row per transaction_id, or per other keys: the latest arrival wins, ties broken deterministically.
 
     Planned as a single `min` over a sort-key struct per id, which Spark
     computes partially before the shuffle, so retries of a hot id never
     pile up in one task.
     """
     best = F.min(F.struct(*_choice_order(), *[F.col(c) for c in TRANSACTION_COLUMNS])).alias("best")
-    return messages.groupBy("transaction_id").agg(best).select(*[F.col(f"best.{c}").alias(c) for c in TRANSACTION_COLUMNS])
+    return messages.groupBy(*keys).agg(best).select(*[F.col(f"best.{c}").alias(c) for c in TRANSACTION_COLUMNS])
 
 
 def with_normalised_type(df: DataFrame) -> DataFrame:

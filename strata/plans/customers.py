@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from strata.operators import dimensions as dims
 from strata.plans.marketing import silver_records
 from strata.schema import SNAPSHOT_ATTRIBUTES
-from strata.sources.tables import fresh_location, read_table, replace_table, table_location, write_parquet, write_partitioned
+from strata.sources.history import HistoryTable, changed_at
+from strata.sources.tables import fresh_location, read_table, replace_table, table_location, write_parquet
 from strata.sources.versions import VersionedTable
 
 SOURCE = "customer_snapshots"
@@ -59,65 +60,51 @@ def midnight(d: dt.date) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, tzinfo=UTC)
 
 
-def scd2_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the second snapshot into the initial history, writing the result as a new table version.
+HISTORY_SCHEMA = (
+    "customer_id bigint, age int, job string, marital string, education string, balance int, "
+    "start_date timestamp, end_date timestamp, is_current boolean"
+)
 
-    The previous version stays untouched until the new one is written.
-    """
+
+def merge_snapshot(table: HistoryTable, snapshot: DataFrame, date: dt.date) -> None:
+    """Merge one resolved snapshot into a stored history; the first one opens a version for every customer."""
+    if table.merges():
+        table.merge(date.isoformat(), lambda current: changed_at(dims.scd2_merge(current, snapshot, midnight(date)), midnight(date)))
+    else:
+        table.merge(date.isoformat(), lambda _: dims.scd2_initial(snapshot))
+
+
+def scd2_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the second snapshot into the initial history and return the stored history."""
     raw = raw_snapshots(spark, base)
-    dates = snapshot_dates(raw)
-    if not dates:
-        return dims.scd2_initial(dims.resolve_snapshots(raw))
-    snaps = dims.resolve_snapshots(raw)
-    table = VersionedTable(spark, table_location(spark, "gold", "dim_customer_history_merge", source_tag(base), f"run-{dt.datetime.now(UTC):%Y%m%d%H%M%S%f}"))
-    history = table.commit(dims.scd2_initial(snaps.where(F.col("snapshot_date") == F.lit(dates[0]))), dates[0].isoformat())
-    if len(dates) < 2:
-        return history
-    second = snaps.where(F.col("snapshot_date") == F.lit(dates[1]))
-    return table.commit(dims.scd2_merge(history, second, midnight(dates[1])), dates[1].isoformat())
-
-
-def replay_history(spark: SparkSession, raw: DataFrame, location: str, max_merges: int | None = None) -> DataFrame | None:
-    """Apply every snapshot in date order to the Type 2 history kept at `location`.
-
-    Each merged snapshot is committed as a table version before the next
-    starts; dates already in the commit log are skipped, so after a stop the
-    job resumes at the first snapshot not yet merged and merges none twice.
-    `max_merges` stops early (used to exercise resumption).
+    table = HistoryTable(spark, fresh_location(spark, "gold", "dim_customer_history_merge", source_tag(base)), dims.KEY, HISTORY_SCHEMA)
+    for date in snapshot_dates(raw)[:2]:
+        merge_snapshot(table, dims.resolve_snapshots(raw.where(F.col("snapshot_date") == F.lit(date))), date)
+    return table.read()
+
+
+def replay_history(spark: SparkSession, raw: DataFrame, location: str, max_merges: int | None = None) -> DataFrame:
+    """Apply the snapshots not merged yet, in date order, to the Type 2 history kept at `location`.
+
+    Every merge is completed before the next starts, so after a stop the job resumes at
+    the first snapshot not yet merged and merges none twice. `max_merges` stops early.
     """
-    table = VersionedTable(spark, location)
-    done = table.applied()
-    # Resolve every snapshot once into a staged table; each merge then reads
-    # only its own date from it.
-    staged = f"{location}/_resolved"
-    resolved = dims.resolve_snapshots(raw)
-    write_partitioned(resolved, staged, "snapshot_date")
-    snaps = spark.read.schema(resolved.schema).parquet(staged)
-    merges = 0
-    for d in snapshot_dates(raw):
-        label = d.isoformat()
-        if label in done:
-            continue
-        if max_merges is not None and merges >= max_merges:
-            break
-        batch = snaps.where(F.col("snapshot_date") == F.lit(d))
-        history = table.read()
-        merged = dims.scd2_initial(batch) if history is None else dims.scd2_merge(history, batch, midnight(d))
-        table.commit(merged, label)
-        merges += 1
+    table = HistoryTable(spark, location, dims.KEY, HISTORY_SCHEMA)
+    done = {label for _, label, _ in table.merges()}
+    pending = [d for d in snapshot_dates(raw) if d.isoformat() not in done][:max_merges]
+    for date in pending:
+        merge_snapshot(table, dims.resolve_snapshots(raw.where(F.col("snapshot_date") == F.lit(date))), date)
     return table.read()
 
 
 def scd2_history_replay(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
     """The full Type 2 history, built by merging every snapshot in date order.
 
-    Passing the `location` of an interrupted run resumes it; without one, the
-    history is rebuilt in a new location.
+    The history is kept per input folder, unless `location` names another place, so a
+    call after a stop, or after further snapshots arrived, merges only what is missing.
     """
-    location = location or fresh_location(spark, "gold", "dim_customer_history_replay", source_tag(base))
-    raw = raw_snapshots(spark, base)
-    history = replay_history(spark, raw, location)
-    return dims.scd2_initial(dims.resolve_snapshots(raw)) if history is None else history
+    location = location or table_location(spark, "gold", "dim_customer_history_replay", source_tag(base))
+    return replay_history(spark, raw_snapshots(spark, base), location)
 
 
 def dim_customer_upsert(spark: SparkSession, base: str) -> DataFrame:

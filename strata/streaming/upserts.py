@@ -10,7 +10,7 @@ delta per batch (`KeyedTable`), so a batch writes only what it changed.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,10 +99,31 @@ def upsert_transactions(messages: DataFrame, table: KeyedTable, checkpoint: str)
     return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
 
 
+def _closes(lateness_micros: int) -> Column:
+    """When the booking day (UTC) of a message closes, in microseconds."""
+    return (F.floor(F.unix_micros("booked_at") / F.lit(MICROS_PER_DAY)) + 1) * F.lit(MICROS_PER_DAY) + F.lit(lateness_micros)
+
+
 def accepted(messages: DataFrame, lateness_micros: int = LATE_WINDOW_MICROS) -> DataFrame:
     """Messages arriving at most `lateness_micros` after the end of their booking day (UTC)."""
-    day_end = (F.floor(F.unix_micros("booked_at") / F.lit(MICROS_PER_DAY)) + 1) * F.lit(MICROS_PER_DAY)
-    return messages.where(F.unix_micros("ingested_at") <= day_end + F.lit(lateness_micros))
+    return messages.where(F.unix_micros("ingested_at") <= _closes(lateness_micros))
+
+
+def one_per_arrival(messages: DataFrame) -> DataFrame:
+    """Of the messages of a transaction that arrived at the same time, the one that deduplication would choose."""
+    return txn.latest_transactions(messages, ["transaction_id", "ingested_at"])
+
+
+def final_messages(messages: DataFrame, lateness_micros: int = LATE_WINDOW_MICROS) -> DataFrame:
+    """The message that counts for each transaction, of those accepted.
+
+    In the order of arrival each message replaces the one before, until one arrives after
+    the day of the one before has closed: it and all later ones come too late.
+    """
+    arrivals = Window.partitionBy("transaction_id").orderBy("ingested_at")
+    too_late = (F.unix_micros("ingested_at") > F.lag(_closes(lateness_micros)).over(arrivals)).cast("int")
+    kept = messages.withColumn("late", F.coalesce(too_late, F.lit(0))).withColumn("late", F.sum("late").over(arrivals)).where("late = 0")
+    return txn.latest_transactions(kept)
 
 
 def daily_type_totals(current: DataFrame) -> DataFrame:
@@ -117,7 +138,8 @@ def daily_type_totals(current: DataFrame) -> DataFrame:
 class DailyWindows:
     """Daily per-type totals from a message stream, emitting each day once it can no longer change.
 
-    Accepted messages are folded into a keyed table of current transactions.
+    Accepted messages are folded into a keyed table, one for each transaction and arrival
+    time: which one counts depends on the days that had closed when each arrived.
     The stream's progress is the latest arrival seen; a day is final when
     that passes the day's end plus the allowed lateness, and each final day
     is emitted once to the output, keyed by the micro-batch that closed it.
@@ -126,7 +148,7 @@ class DailyWindows:
     def __init__(self, spark: SparkSession, root: str, lateness_micros: int = LATE_WINDOW_MICROS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = transaction_table(spark, f"{self.root}/current")
+        self.state = KeyedTable(spark, f"{self.root}/messages", one_per_arrival, TRANSACTION_SCHEMA)
         self.output_path = f"{self.root}/windows"
         self.lateness = lateness_micros
 
@@ -141,7 +163,7 @@ class DailyWindows:
         return out.drop("closed_by")
 
     def _emit(self, batch_id: int, progress_micros: int | None) -> None:
-        totals = daily_type_totals(self.state.read())
+        totals = daily_type_totals(final_messages(self.state.read(), self.lateness))
         done = self.emitted(except_batch=batch_id).select("window_start").distinct()
         ready = totals.join(done, "window_start", "left_anti")
         if progress_micros is not None:

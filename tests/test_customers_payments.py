@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import dimensions as dims
 from strata.plans import customers as c
 from strata.plans import payments as p
+from strata.sources.history import HistoryTable
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -60,8 +63,26 @@ def test_replay_resumes_after_stop(spark, odd_dir, tmp_path):
     full = dims.build_history(dims.resolve_snapshots(raw))
     assert resumed.exceptAll(full).count() == 0 and full.exceptAll(resumed).count() == 0
     # Every date merged exactly once.
-    log = resumed.sparkSession.read.parquet(location + "/_commits")
-    assert log.count() == log.select("applied").distinct().count() == raw.select("snapshot_date").distinct().count()
+    merges = HistoryTable(spark, location, dims.KEY, c.HISTORY_SCHEMA).merges()
+    assert [label for _, label, _ in merges] == [d.isoformat() for d in c.snapshot_dates(raw)]
+
+
+def test_a_merge_writes_only_what_changed(spark, tmp_path):
+    """Of 5,000 customers three change, one joins and one leaves; a merge that breaks off leaves the history as it was."""
+    def snapshot(day, balance):
+        return spark.range(5000).selectExpr("id AS customer_id", "30 AS age", "'a' AS job", "'b' AS marital", "'c' AS education",
+                                            f"{balance} AS balance", f"DATE '2024-{day}' AS snapshot_date")
+
+    table = HistoryTable(spark, str(tmp_path), dims.KEY, c.HISTORY_SCHEMA)
+    c.merge_snapshot(table, snapshot("01-31", "1"), dt.date(2024, 1, 31))
+    later = snapshot("02-29", "IF(id IN (7, 8, 9), 2, 1)").where("customer_id != 0").selectExpr("IF(customer_id = 1, 9999L, customer_id) AS customer_id", "age", "job", "marital", "education", "balance", "snapshot_date")
+    with pytest.raises(Exception, match="made-up failure"):
+        c.merge_snapshot(table, later.withColumn("balance", F.expr("IF(customer_id = 7, raise_error('made-up failure'), balance)")), dt.date(2024, 2, 29))
+    assert table.read().count() == 5000
+    c.merge_snapshot(table, later, dt.date(2024, 2, 29))
+    assert table.read().count() == 5004 and table.read().where("is_current").count() == 5001
+    written = spark.read.parquet(f"{tmp_path}/changes/merge=2").count(), spark.read.parquet(f"{tmp_path}/open/merge=2").count()
+    assert written[0] == 7 and written[1] < 600
 
 
 def test_merge_again_changes_nothing(spark, odd_dir):
@@ -70,7 +91,6 @@ def test_merge_again_changes_nothing(spark, odd_dir):
     d1, d2 = c.snapshot_dates(raw)[:2]
     hist = dims.scd2_merge(dims.scd2_initial(snaps.where(F.col("snapshot_date") == d1)), snaps.where(F.col("snapshot_date") == d2), c.midnight(d2))
     hist = spark.createDataFrame(hist.collect(), hist.schema)
-    import datetime as dt
     again = dims.scd2_merge(hist, snaps.where(F.col("snapshot_date") == d2), c.midnight(d2) + dt.timedelta(days=1))
     assert again.exceptAll(hist).count() == 0 and hist.exceptAll(again).count() == 0
 

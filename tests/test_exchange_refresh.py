@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import cleaning, summaries
@@ -87,6 +88,24 @@ def test_incremental_refresh_takes_only_new_deliveries(spark, odd_dir, tmp_path)
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
 
 
+def test_gold_tables_are_completed_after_a_broken_call(spark, small_dir, tmp_path, monkeypatch):
+    """The first call breaks off while it writes the gold tables; the next finds no new delivery, but writes them."""
+    base = str(tmp_path)
+    marketing.landed_records(spark, small_dir).write.parquet(f"{base}/contact_records.parquet")
+
+    def broken(*_):
+        raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.quality, "quality_report", broken)
+        with pytest.raises(RuntimeError):
+            refresh.incremental_silver_refresh(spark, base)
+    silver = refresh.incremental_silver_refresh(spark, base)
+    root = table_location(spark, "incremental", customers.source_tag(base))
+    assert spark.read.parquet(f"{root}/tables/customer_summary").first()[0] == silver.count()
+    assert spark.read.parquet(f"{root}/tables/data_quality").count() == 1
+
+
 def test_run_per_delivery_equals_catching_up(spark, odd_dir, tmp_path):
     """Deliveries taken one by one, a broken run among them, leave the same state as one run over all."""
     landed = marketing.landed_records(spark, odd_dir)

@@ -84,6 +84,12 @@ def test_daily_windows_drop_late_and_emit_once(spark, tmp_path):
         (3, 11, 1.0, "payment", dt.datetime(2024, 3, 2, 9, tzinfo=UTC), dt.datetime(2024, 3, 2, 9, tzinfo=UTC)),
         (3, 11, 2.0, "payment", dt.datetime(2024, 3, 2, 9, tzinfo=UTC), dt.datetime(2024, 3, 3, 9, tzinfo=UTC)),
         (4, 12, 3.0, "fee", dt.datetime(2024, 3, 9, 9, tzinfo=UTC), dt.datetime(2024, 3, 9, 9, tzinfo=UTC)),
+        # Moved to the next day while the first was open, and moved after it had closed.
+        (5, 12, 4.0, "rev", dt.datetime(2024, 3, 1, 9, tzinfo=UTC), dt.datetime(2024, 3, 1, 9, tzinfo=UTC)),
+        (5, 12, 4.5, "rev", dt.datetime(2024, 3, 2, 9, tzinfo=UTC), dt.datetime(2024, 3, 2, 9, tzinfo=UTC)),
+        (6, 12, 6.0, "move", dt.datetime(2024, 3, 1, 9, tzinfo=UTC), dt.datetime(2024, 3, 1, 9, tzinfo=UTC)),
+        (6, 12, 6.5, "move", dt.datetime(2024, 3, 9, 9, tzinfo=UTC), dt.datetime(2024, 3, 9, 10, tzinfo=UTC)),
+        (6, 12, 7.0, "move", dt.datetime(2024, 3, 9, 9, tzinfo=UTC), dt.datetime(2024, 3, 9, 11, tzinfo=UTC)),
     ]
     schema = "transaction_id bigint, customer_id bigint, amount double, type string, booked_at timestamp, ingested_at timestamp"
     df = spark.createDataFrame(rows, schema)
@@ -94,7 +100,7 @@ def test_daily_windows_drop_late_and_emit_once(spark, tmp_path):
     land(df.where("ingested_at >= '2024-03-04'"), landing, "wave1", str(tmp_path))
     records.run_until_drained(windows.query(records.file_stream(spark, landing, df.schema), ckpt))
     out = {(r.window_start.day, r.type): (r.txn_count, r.total_amount) for r in windows.close().collect()}
-    assert out == {(1, "deposit"): (1, 5.0), (2, "payment"): (1, 2.0), (9, "fee"): (1, 3.0)}
+    assert out == {(1, "deposit"): (1, 5.0), (2, "payment"): (1, 2.0), (9, "fee"): (1, 3.0), (2, "rev"): (1, 4.5), (1, "move"): (1, 6.0)}
 
 
 def test_snapshot_stream_equals_batch_upsert(spark, small_dir, tmp_path):
