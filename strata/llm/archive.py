@@ -8,20 +8,25 @@ read in parallel.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CRLF = "\r\n"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # what makes a record a revisit
 
 
-def _header(kind: Column, refers_to: Column) -> Column:
+def _header(kind: Column, refers_to: Column, date: str) -> Column:
     """The header block of one record, with its closing blank line."""
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), kind),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("payload_digest")),
+        F.when(kind == "revisit", f"WARC-Profile: {_SAME_PAYLOAD}"),
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), refers_to.cast("string"), F.lit(">")),
         F.lit("Content-Type: text/html; charset=utf-8"),
         F.concat(F.lit("Content-Length: "), F.when(kind == "revisit", 0).otherwise(F.col("payload_bytes")).cast("string")),
@@ -30,14 +35,17 @@ def _header(kind: Column, refers_to: Column) -> Column:
     return F.concat_ws(_CRLF, *lines)
 
 
-def write_archive(pages: DataFrame, location: str, min_revisit_bytes: int = 1000) -> None:
+def write_archive(pages: DataFrame, location: str, min_revisit_bytes: int = 1000, at: dt.datetime | None = None) -> None:
     """Archive `page_id`, `url` and `html` as one record per row in a new folder `location`.
 
     Among records with equal payloads of at least `min_revisit_bytes`, the one
     with the largest page id is the response and the others are revisits of it;
     every smaller payload makes a response. A null html is an empty payload.
     Rows that repeat a page id each get a record; a row without one gets a response without an id.
+    Other columns are ignored, and an empty table makes an empty archive. `at` is the
+    time that all records bear, now if not given.
     """
+    date = (at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     records = pages.select("page_id", "url", payload.alias("payload")).select(
         "page_id", "url", "payload",
@@ -57,7 +65,7 @@ def write_archive(pages: DataFrame, location: str, min_revisit_bytes: int = 1000
     revisit = F.col("owner").isNotNull() & (F.col("owner") != F.col("page_id"))
     kind = F.when(revisit, "revisit").otherwise("response")
     headers = light.join(owners, "digest", "left").select(
-        "digest", _header(kind, F.when(revisit, F.col("owner"))).alias("header")
+        "digest", _header(kind, F.when(revisit, F.col("owner")), date).alias("header")
     )
     headers.write.option("compression", "zstd").parquet(f"{location}/headers")
 

@@ -11,6 +11,8 @@ counting the item's distinct shingles in the document.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,11 +63,22 @@ def find_contained(
 
     `documents` has `doc_id` and `text`, `items` has `item_id` and `text`; other
     columns are ignored. `containment` is the share found. Null texts and texts
-    without words match nothing; repeated rows count once. An item shorter than
-    `width` words is one shingle of all its words, so it is found only in a
-    document of the same words. The items' shingles are counted first: up to
-    `broadcast_rows` of them are sent to every task, more are joined by shuffling.
+    without words match nothing; repeated rows count once. Rows without a `doc_id` are not
+    reported, as nothing tells them apart. An item shorter than `width` words is found where its words
+    stand in a row. The items' shingles are counted first: up to `broadcast_rows` of them
+    are sent to every task, more are joined by shuffling.
     """
+    words = F.least(F.size(F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1))), F.lit(width))
+    sized = items.select("item_id", "text", words.alias("width")).where("width > 0")
+    widths = sorted(r["width"] for r in sized.select("width").distinct().collect()) or [width]
+    found = [_find_runs(documents, sized.where(F.col("width") == w), w, threshold, broadcast_rows) for w in widths]
+    if len(found) == 1:
+        return found[0]
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
+
+
+def _find_runs(documents: DataFrame, items: DataFrame, width: int, threshold: float, broadcast_rows: int) -> DataFrame:
+    """`find_contained` for items of at least `width` words."""
     distinct = shingle_rows(items, "item_id", "text", width).distinct()
     sizes = distinct.groupBy("item_id").agg(F.count("*").alias("n"))
     wanted = distinct.join(sizes, "item_id")

@@ -9,16 +9,13 @@ keep the share that smoothing leaves for them.
 The features are pairs of a context and an outcome that follows it in training:
 contexts are the preceding word, the word before the last (a skip feature) and
 the preceding two. There are as many features as the corpus has such pairs.
-They are dealt by their hash into ranges, which blocks ask for the features
-they hold, so no task and no driver ever has all of them.
-
-Of all distributions that give a context's features their discounted share in
-the corpus, the one of largest entropy relative to a prior is a softmax: the
-logarithm of the prior plus one weight for each feature. Because the contexts
-of one kind don't overlap, its weights follow exactly from the corpus counts.
-Single words start from the corpus shares, the preceding two from the mean of
-the two single-word predictions. A training token is left out of the counts
-that predict it, so texts seen in training aren't scored by their own words.
+They are dealt by their hash into ranges. Each range gathers what all blocks
+have seen of its contexts and trains its own weights by gradient steps, so no
+task and no driver ever has all of them. Blocks get back the predictions for
+the features they hold.
+
+The three kinds of context predict on their own. Their mean, with the corpus
+shares as a fourth, counts a context the more, the oftener it was seen.
 """
 
 from __future__ import annotations
@@ -32,12 +29,12 @@ from strata.llm import packed
 from strata.llm.packed import Block
 
 CLASSES = MEMBERS = 32
-_CLASS, _CONTEXT = np.uint64(6), np.uint64(11)  # low bits of a feature key: training flag, member, class
-_ONE = np.uint64(1)
-_DISCOUNT = 0.75
+_CLASS, _CONTEXT = np.uint64(5), np.uint64(10)  # low bits of a feature key: member, class
 _END = np.uint64(0x5851F42D4C957F2D)
-# How often a token or a feature was seen, its class in the same context, and the context; the distinct outcomes of both.
-_SEEN = np.dtype([("n", "i8"), ("in_class", "i8"), ("in_context", "i8"), ("members", "u1"), ("classes", "u1")])
+_STEPS = 8
+_DECAY = 0.1  # pulls weights to 0, so what was seen once counts less than what was seen often
+_TRUST = (2.0, 1.0, 8.0)  # the preceding word, the one before, and the two together, against 0.1 for the corpus shares
+_SCALE, _LEVELS = 128, 16  # a prediction travels as a whole number: -log2 of it in 1/128, and how often its context was seen
 
 
 def tokens_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -64,79 +61,66 @@ def _contexts(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return packed.mix(one + np.uint64(1)), packed.mix(one * np.uint64(3) + two), packed.mix(two + np.uint64(2))
 
 
-def features(tokens: np.ndarray, first: np.ndarray, used: np.ndarray, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    """Feature keys of every token: those of the preceding word followed by the skip features, and of the preceding two.
-
-    `used` tells the training tokens, `mask` the bits of a context's hash that count.
-    """
+def features(tokens: np.ndarray, first: np.ndarray, mask: np.uint64) -> np.ndarray:
+    """Feature keys of every token: one row for each kind of context. `mask` has the bits of a context's hash that count."""
     one, pair, skip = _contexts(tokens, first)
     classes, members = _group(tokens)
-    low = ((classes << 6) | (members << 1) | used).astype(np.uint64)
-    mask = mask >> _CONTEXT << _CONTEXT
-    return np.concatenate([(one & mask) | low, (skip & mask) | low]), (pair & mask) | low
+    low = ((classes << 5) | members).astype(np.uint64)
+    return np.stack([one, skip, pair]) & (mask >> _CONTEXT << _CONTEXT) | low
 
 
-def _softmax(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, prior: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Probability of outcomes seen `n` times in a context of `total` tokens and `kinds` outcomes; `own` ones leave one out.
+def ascend(n: np.ndarray, total: np.ndarray, prior: np.ndarray, starts: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Train one weight for each outcome and return the probabilities of the outcomes.
 
-    An outcome's weight is log(1 + (n - d) / (d * kinds * prior)), or 0 if never seen, and total / (d * kinds) normalises.
+    `n` says how often each was seen; those of one context begin at `starts`, `run` is the
+    context of each and `total` how often each context was seen. Outcomes that aren't listed
+    keep their prior's share; of those listed, ones never seen keep the weight 0.
     """
-    kinds, n, total = kinds - (own & (n == 1)), n - own, total - own
-    return np.where(total > 0, (np.maximum(n - _DISCOUNT, 0) + _DISCOUNT * kinds * prior) / np.maximum(total, 1), prior)
-
-
-def predict(seen: np.ndarray, upper: np.ndarray, lower: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of a feature's class in its context, and of its group given the class, from priors of both."""
-    return (
-        _softmax(seen["in_class"], seen["in_context"], seen["classes"], upper, own),
-        _softmax(seen["n"], seen["in_class"], seen["members"], lower, own),
-    )
-
-
-def tally(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """What the corpus has seen of each feature, from the training tokens that every block with it counted."""
+    weights = np.zeros(len(n))
+    for step in range(_STEPS + 1):
+        p = prior * np.exp(weights)
+        p /= (1 + np.add.reduceat(p - prior, starts))[run]
+        if step < _STEPS:
+            expected = total[run] * p
+            slope = n - expected - _DECAY * weights
+            weights += np.where(n > 0, np.clip(slope / (expected * (1 - p) + _DECAY), -2, 2), 0)
+    return p
+
+
+def fit(keys: np.ndarray, counts: np.ndarray, by_class: np.ndarray, by_member: np.ndarray) -> np.ndarray:
+    """Predictions for features, from the training tokens that every block counted for its own."""
     order = np.argsort(keys)
-    ranked, n = keys[order], counts[order].astype(np.int64)
+    ranked, n = keys[order], counts[order].astype(np.float64)
 
     def runs(bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
         new = np.ones(len(ranked), bool)
         new[1:] = (ranked[1:] >> bits) != (ranked[:-1] >> bits)
         return np.flatnonzero(new), np.cumsum(new) - 1
 
-    (groups, group), (classes, of_class), (contexts, context) = runs(_ONE), runs(_CLASS), runs(_CONTEXT)
+    (groups, group), (classes, of_class), (contexts, context) = runs(np.uint64(0)), runs(_CLASS), runs(_CONTEXT)
     n_group, n_class, n_context = (np.add.reduceat(n, starts) for starts in (groups, classes, contexts))
-    out = np.empty(len(keys), _SEEN)
-    out["n"][order] = n_group[group]
-    out["in_class"][order] = n_class[of_class]
-    out["in_context"][order] = n_context[context]
-    out["members"][order] = np.add.reduceat((n_group > 0).astype(np.int64), group[classes])[of_class]
-    out["classes"][order] = np.add.reduceat((n_class > 0).astype(np.int64), of_class[contexts])[context]
+    outcome = (ranked[groups] & np.uint64(1023)).astype(np.int64)
+    upper = ascend(n_class, n_context, by_class[outcome[group[classes]] >> 5], of_class[contexts], context[classes])
+    lower = ascend(n_group, n_class, by_member.ravel()[outcome], group[classes], of_class[groups])
+    bits = np.minimum(-np.log2(np.maximum(upper[of_class] * lower[group], 1e-12)), 40)
+    seen = np.minimum(np.ceil(np.log2(n_context + 1)), _LEVELS - 1)
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.rint(bits * _SCALE).astype(np.int64) * _LEVELS + seen[context].astype(np.int64)
     return out
 
 
+def combine(answers: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The probability of each token's group from the predictions of its three contexts and its corpus share."""
+    told, seen = np.exp2(-(answers // _LEVELS) / _SCALE), np.exp2(answers % _LEVELS) - 1
+    trust = np.array(_TRUST)[:, None] * seen / (seen + 2)
+    return ((trust * told).sum(axis=0) + 0.1 * share) / (trust.sum(axis=0) + 0.1)
+
+
 def _used(block: Block, held_out) -> np.ndarray:
     """Which documents of the block are for training."""
     return np.array([not held_out(i) for i in block.ids.tolist()], bool)
 
 
-def _features_of(block: Block, held_out, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    tokens, first = tokens_of(block)
-    return features(tokens, first, np.repeat(_used(block, held_out), np.diff(first)), mask)
-
-
-def _seen_features(store: packed.Packed, held_out, kind: int, ranges: int) -> DataFrame:
-    """Answers to the blocks' distinct features: single words (`kind` 0) or the preceding two (1)."""
-    mask = store.short
-
-    def ask(block: Block):
-        keys = _features_of(block, held_out, mask)[kind]
-        first, _, times = packed.distinct(keys)
-        keys = keys[first]
-        yield packed.question(block.block, keys, (times * (keys & _ONE).astype(np.int64)).astype(np.uint32), ranges)
-
-    return packed.keep(packed.answer(packed.each_block(store, packed.QUESTION, ask), "u4", tally))
-
-
 def score_texts(documents: DataFrame, held_out) -> DataFrame:
     """Score every `text` by a model learned from the documents whose `doc_id` isn't `held_out` (a function of it).
 
@@ -161,23 +145,21 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         out[order] = np.add.reduceat(counts[order].astype(np.int64), first)[run]
         # One block per key also reports it, in the sign, for the totals.
         out[order[first]] = -out[order[first]] - 1
-        seen = np.zeros(len(keys), _SEEN)
-        seen["n"] = out
-        return seen
+        return out
 
     counts = packed.keep(packed.answer(packed.each_block(store, packed.QUESTION, ask), "u4", add))
 
     def totals(block: Block, values: np.ndarray):
         keys = packed.unique(tokens_of(block)[0])
-        own = values["n"] < 0
-        seen, (classes, members) = -values["n"][own] - 1, _group(keys[own])
+        own = values < 0
+        seen, (classes, members) = -values[own] - 1, _group(keys[own])
         cell = (classes * MEMBERS + members)[seen > 0]
         seen = seen[seen > 0]
         n, distinct = (np.bincount(cell, w, CLASSES * MEMBERS).astype(np.int64) for w in (seen, None))
         full = np.flatnonzero(n)
         yield pa.RecordBatch.from_pydict({"cell": full, "tokens": n[full], "words": distinct[full]})
 
-    cells = packed.with_answers(store, counts, _SEEN, "cell bigint, tokens bigint, words bigint", totals)
+    cells = packed.with_answers(store, counts, "i8", "cell bigint, tokens bigint, words bigint", totals)
     mass, n_tokens, n_words = np.zeros(CLASSES * MEMBERS), 0, 0
     for row in cells.groupBy("cell").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect():
         mass[row["cell"]] = row["tokens"] + row["words"]
@@ -186,27 +168,28 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     share = (mass + 1e-3) / (mass + 1e-3).sum()
     by_class = share.sum(axis=1)
     by_member = share / by_class[:, None]
-    answers = counts
-    for kind in (0, 1):
-        seen = _seen_features(store, held_out, kind, 2 * ranges)
-        answers = answers.unionByName(seen.withColumn("range", F.col("range") + (1 + 2 * kind) * ranges))
+
+    def ask_features(block: Block):
+        tokens, first = tokens_of(block)
+        keys, used = features(tokens, first, mask).ravel(), np.tile(np.repeat(_used(block, held_out), np.diff(first)), 3)
+        at, place, _ = packed.distinct(keys)
+        yield packed.question(block.block, keys[at], np.bincount(place[used], minlength=len(at)).astype(np.uint32), 4 * ranges)
+
+    told = packed.answer(packed.each_block(store, packed.QUESTION, ask_features), "u4", lambda keys, n: fit(keys, n, by_class, by_member))
+    answers = counts.unionByName(packed.keep(told).withColumn("range", F.col("range") + ranges))
     packed.free_shuffles(store.spark)
 
     def score(block: Block, values: np.ndarray):
         tokens, first = tokens_of(block)
         words, place, _ = packed.distinct(tokens)
-        count = values["n"][: len(words)]
+        count = values[: len(words)]
         count = np.where(count < 0, -count - 1, count)[place]
         base = np.log10((count + 1) / places)
         classes, members = _group(tokens)
         inside = np.log((count + 1) / np.maximum(mass[classes, members], 1))
-        singles, pairs = features(tokens, first, np.repeat(_used(block, held_out), np.diff(first)), mask)
-        at, single, _ = packed.distinct(singles)
-        seen, own = values[len(words) :], (pairs & _ONE).astype(np.int64)
-        upper, lower = predict(seen[: len(at)][single], np.tile(by_class[classes], 2), np.tile(by_member[classes, members], 2), np.tile(own, 2))
-        upper, lower = (p.reshape(2, -1).mean(axis=0) for p in (upper, lower))
-        upper, lower = predict(seen[len(at) :][packed.distinct(pairs)[1]], upper, lower, own)
-        known = (inside + np.log(upper * lower) + np.log1p(-1 / places)) / np.log(10)
+        about = values[len(words) :][packed.distinct(features(tokens, first, mask).ravel())[1]].reshape(3, -1)
+        groups = combine(about, share[classes, members])
+        known = (inside + np.log(groups) + np.log1p(-1 / places)) / np.log(10)
         starts = first[:-1]
         yield pa.RecordBatch.from_pydict({
             "doc_id": block.ids, "n_tokens": np.diff(first), "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
@@ -215,4 +198,4 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         })
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return packed.with_answers(store, answers, _SEEN, schema, score)
+    return packed.with_answers(store, answers, "i8", schema, score)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import random
@@ -187,23 +188,48 @@ def test_scores_know_as_many_contexts_as_the_corpus_has(spark):
         assert (row["score"] - row["base_score"]) / row["n_tokens"] > 1
 
 
-def test_softmax_over_all_groups_sums_to_one():
+def test_trained_predictions_sum_to_one_and_follow_the_counts():
     # One context that was seen with some groups, asked for all of them.
     groups = np.arange(maxent.CLASSES * maxent.MEMBERS)
-    counts = np.where(groups % 37 == 0, groups % 5 + 1, 0)
-    prior = np.random.default_rng(3).dirichlet(np.ones(maxent.CLASSES))
-    seen = maxent.tally((groups << 1).astype(np.uint64), counts)
-    upper, lower = maxent.predict(seen, prior[groups // maxent.MEMBERS], prior[groups % maxent.MEMBERS], np.zeros(len(groups), int))
-    assert abs((upper * lower).sum() - 1) < 1e-9
+    counts = np.where(groups % 37 == 0, 50 * (groups % 5 + 1), 0)
+    share = np.random.default_rng(3).dirichlet(np.ones(len(groups))).reshape(maxent.CLASSES, maxent.MEMBERS)
+    by_class = share.sum(axis=1)
+    answers = maxent.fit(groups.astype(np.uint64), counts, by_class, share / by_class[:, None])
+    told = maxent.combine(np.stack([answers] * 3), share.ravel())
+    assert abs(told.sum() - 1) < 0.02  # predictions travel rounded
+    assert np.abs(told - counts / counts.sum()).max() < 0.02
+
+
+def test_single_word_scores_equal_plain_counts(spark, documents, texts):
+    def tokens(text):
+        return [w.translate({c: c + 32 for c in range(65, 91)}) for w in WORDS.findall(text or "")] + [None]
+
+    counts = Counter(t for key, text in texts.items() if key % 4 for t in tokens(text))
+    total, kinds = sum(counts.values()), len(counts)
+    for row in maxent.score_texts(documents, lambda key: key % 4 == 0).collect():
+        own = tokens(texts[row["doc_id"]])
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(t in counts for t in own), total)
+        assert row["base_score"] == pytest.approx(sum(np.log10((counts[t] + 1) / (total + kinds + 1)) for t in own))
+
+
+def test_short_items_are_found_inside_long_documents(spark):
+    # Made-up texts; items of one, three and four words, and one that stands nowhere in a row.
+    documents = spark.createDataFrame([(1, "x " * 300 + "Alpha beta gamma delta " + "y " * 300), (2, "alpha gamma beta"), (2, "alpha gamma beta"), (None, "delta")], "doc_id int, text string")
+    items = spark.createDataFrame([("a", "alpha beta gamma"), ("b", "DELTA"), ("c", "beta delta"), ("d", "alpha beta gamma delta"), ("e", ""), ("f", None)], "item_id string, text string")
+    found = Counter((r["doc_id"], r["item_id"]) for r in contamination.find_contained(documents, items).collect())
+    assert found == Counter([(1, "a"), (1, "b"), (1, "d")])
 
 
 def test_archive_round_trip(spark, tmp_path):
     # Made-up pages: copies above and below the size limit, no html, and a URL with a line break.
     large, small = "<p>é</p>\r\n\r\n" * 200, "<p>x</p>"
     rows = [(1, "u", large), (2, "u\r\nX: y", large), (3, None, small), (4, "u", small), (5, "u", None)]
-    archive.write_archive(spark.createDataFrame(rows, "page_id bigint, url string, html string"), f"{tmp_path}/a")
+    archive.write_archive(spark.createDataFrame(rows, "page_id bigint, url string, html string"), f"{tmp_path}/a", at=dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc))
     got = {r["page_id"]: r for r in archive.read_archive(spark, f"{tmp_path}/a").withColumn("record", archive.record_bytes()).collect()}
     assert [(got[i]["record_type"], got[i]["refers_to"]) for i in range(1, 6)] == [("revisit", 2)] + [("response", None)] * 4
+    headers = {i: row["header"].split("\r\n") for i, row in got.items()}
+    assert all("WARC-Date: 2024-05-01T00:00:00Z" in lines for lines in headers.values())
+    assert [i for i, lines in headers.items() if any(line.startswith("WARC-Profile: ") for line in lines)] == [1]
     for key, _, html in rows:
         data = (html or "").encode()
         assert bytes(got[key]["payload"]) == data and got[key]["payload_digest"] == hashlib.sha1(data).hexdigest()
