@@ -18,9 +18,15 @@ from strata.sources.tables import fresh_location, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
-    identified = language.identify(docs, language.learn(docs))
-    return identified.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Drop documents without a language: null texts and texts without a letter.
+
+    Where no document has a `lang` to learn from, every text with a letter stays.
+    """
+    model = language.learn(docs)
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = language.identify(docs.select("*", F.struct("*").alias("_document")), model)
+    return identified.where(F.col("lang_pred") != language.UNKNOWN).select("_document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,11 +43,12 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     docs = one_row_each(docs)
     cut = suffixes.remove_repeats(docs).where("n_removed > 0")
-    changed = cut.select("doc_id", suffixes.whole_characters(F.col("kept")).alias("kept"))
-    text = F.coalesce("kept", "text")
+    changed = cut.select("doc_id", suffixes.whole_characters(F.col("kept")).alias("_left"))
+    text = F.coalesce("_left", "text")
+    new = {"text": text, "n_chars": F.length(text)}
     return (
         docs.join(changed, "doc_id", "left")
-        .withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)})
+        .withColumns({name: value.cast(docs.schema[name].dataType) for name, value in new.items() if name in docs.columns})
         .where(F.col("text").rlike(r"\S"))
         .select(*docs.columns)
     )
