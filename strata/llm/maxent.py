@@ -34,7 +34,8 @@ _END = np.uint64(0x5851F42D4C957F2D)
 _STEPS = 8
 _DECAY = 0.1  # pulls weights to 0, so what was seen once counts less than what was seen often
 _TRUST = (2.0, 1.0, 8.0)  # the preceding word, the one before, and the two together, against 0.1 for the corpus shares
-_SCALE, _LEVELS = 128, 16  # a prediction travels as a whole number: -log2 of it in 1/128, and how often its context was seen
+_SCALE, _LEVELS = 16, 16  # a prediction travels as a whole number: -log2 of it in 1/16, and how often its context was seen
+_SPARE = np.uint64(7)  # bits by which contexts have shorter hashes than words: about one in 25 shares its weights
 
 
 def tokens_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +67,7 @@ def features(tokens: np.ndarray, first: np.ndarray, mask: np.uint64) -> np.ndarr
     one, pair, skip = _contexts(tokens, first)
     classes, members = _group(tokens)
     low = ((classes << 5) | members).astype(np.uint64)
-    return np.stack([one, skip, pair]) & (mask >> _CONTEXT << _CONTEXT) | low
+    return np.stack([one, skip, pair]) & (mask << _SPARE >> _CONTEXT << _CONTEXT) | low
 
 
 def ascend(n: np.ndarray, total: np.ndarray, prior: np.ndarray, starts: np.ndarray, run: np.ndarray) -> np.ndarray:
