@@ -35,7 +35,7 @@ _STEPS = 8
 _DECAY = 0.1  # pulls weights to 0, so what was seen once counts less than what was seen often
 _TRUST = (2.0, 1.0, 8.0)  # the preceding word, the one before, and the two together, against 0.1 for the corpus shares
 _SCALE, _LEVELS = 16, 16  # a prediction travels as a whole number: -log2 of it in 1/16, and how often its context was seen
-_SPARE = np.uint64(7)  # bits by which contexts have shorter hashes than words: about one in 25 shares its weights
+_SPARE = 7  # bits by which contexts have shorter hashes than words: about one in 25 shares its weights
 
 
 def tokens_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -62,12 +62,15 @@ def _contexts(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return packed.mix(one + np.uint64(1)), packed.mix(one * np.uint64(3) + two), packed.mix(two + np.uint64(2))
 
 
-def features(tokens: np.ndarray, first: np.ndarray, mask: np.uint64) -> np.ndarray:
-    """Feature keys of every token: one row for each kind of context. `mask` has the bits of a context's hash that count."""
+def features(tokens: np.ndarray, first: np.ndarray, bits: int) -> np.ndarray:
+    """Feature keys of every token, one row for each kind of context: `bits` bits of the context's hash, then the outcome.
+
+    The key fills the upper bits of its number and leaves the rest 0, so sorted keys have short differences.
+    """
     one, pair, skip = _contexts(tokens, first)
     classes, members = _group(tokens)
-    low = ((classes << 5) | members).astype(np.uint64)
-    return np.stack([one, skip, pair]) & (mask << _SPARE >> _CONTEXT << _CONTEXT) | low
+    context = np.stack([one, skip, pair]) >> np.uint64(64 - bits)
+    return (context << _CONTEXT | ((classes << 5) | members).astype(np.uint64)) << np.uint64(54 - bits)
 
 
 def ascend(n: np.ndarray, total: np.ndarray, prior: np.ndarray, starts: np.ndarray, run: np.ndarray) -> np.ndarray:
@@ -88,10 +91,10 @@ def ascend(n: np.ndarray, total: np.ndarray, prior: np.ndarray, starts: np.ndarr
     return p
 
 
-def fit(keys: np.ndarray, counts: np.ndarray, by_class: np.ndarray, by_member: np.ndarray) -> np.ndarray:
+def fit(keys: np.ndarray, counts: np.ndarray, by_class: np.ndarray, by_member: np.ndarray, bits: int = 54) -> np.ndarray:
     """Predictions for features, from the training tokens that every block counted for its own."""
     order = np.argsort(keys)
-    ranked, n = keys[order], counts[order].astype(np.float64)
+    ranked, n = keys[order] >> np.uint64(54 - bits), counts[order].astype(np.float64)
 
     def runs(bits: np.uint64) -> tuple[np.ndarray, np.ndarray]:
         new = np.ones(len(ranked), bool)
@@ -103,10 +106,10 @@ def fit(keys: np.ndarray, counts: np.ndarray, by_class: np.ndarray, by_member: n
     outcome = (ranked[groups] & np.uint64(1023)).astype(np.int64)
     upper = ascend(n_class, n_context, by_class[outcome[group[classes]] >> 5], of_class[contexts], context[classes])
     lower = ascend(n_group, n_class, by_member.ravel()[outcome], group[classes], of_class[groups])
-    bits = np.minimum(-np.log2(np.maximum(upper[of_class] * lower[group], 1e-12)), 40)
+    cost = np.minimum(-np.log2(np.maximum(upper[of_class] * lower[group], 1e-12)), 40)
     seen = np.minimum(np.ceil(np.log2(n_context + 1)), _LEVELS - 1)
     out = np.empty(len(keys), np.int64)
-    out[order] = np.rint(bits * _SCALE).astype(np.int64) * _LEVELS + seen[context].astype(np.int64)
+    out[order] = np.rint(cost * _SCALE).astype(np.int64) * _LEVELS + seen[context].astype(np.int64)
     return out
 
 
@@ -131,7 +134,7 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     to U+000D with A-Z folded; an end follows each text. A null text is empty.
     """
     store = packed.pack(documents)
-    ranges, mask = store.ranges, store.short
+    ranges, bits = store.ranges, min(54, int(store.short).bit_count() - _SPARE)
 
     def ask(block: Block):
         tokens, starts = tokens_of(block)
@@ -172,11 +175,11 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
 
     def ask_features(block: Block):
         tokens, first = tokens_of(block)
-        keys, used = features(tokens, first, mask).ravel(), np.tile(np.repeat(_used(block, held_out), np.diff(first)), 3)
+        keys, used = features(tokens, first, bits).ravel(), np.tile(np.repeat(_used(block, held_out), np.diff(first)), 3)
         at, place, _ = packed.distinct(keys)
         yield packed.question(block.block, keys[at], np.bincount(place[used], minlength=len(at)).astype(np.uint32), 4 * ranges)
 
-    told = packed.answer(packed.each_block(store, packed.QUESTION, ask_features), "u4", lambda keys, n: fit(keys, n, by_class, by_member))
+    told = packed.answer(packed.each_block(store, packed.QUESTION, ask_features), "u4", lambda keys, n: fit(keys, n, by_class, by_member, bits))
     answers = counts.unionByName(packed.keep(told).withColumn("range", F.col("range") + ranges))
     packed.free_shuffles(store.spark)
 
@@ -188,7 +191,7 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         base = np.log10((count + 1) / places)
         classes, members = _group(tokens)
         inside = np.log((count + 1) / np.maximum(mass[classes, members], 1))
-        about = values[len(words) :][packed.distinct(features(tokens, first, mask).ravel())[1]].reshape(3, -1)
+        about = values[len(words) :][packed.distinct(features(tokens, first, bits).ravel())[1]].reshape(3, -1)
         groups = combine(about, share[classes, members])
         known = (inside + np.log(groups) + np.log1p(-1 / places)) / np.log(10)
         starts = first[:-1]
