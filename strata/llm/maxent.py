@@ -14,7 +14,8 @@ have seen of its contexts and trains its own weights by gradient steps, so no
 task and no driver ever has all of them. Blocks get back the predictions for
 the features they hold.
 
-The three kinds of context predict on their own. Their mean, with the corpus
+The three kinds of context predict on their own, and are trained one after the
+other so that only one kind's features are on the way at a time. Their mean, with the corpus
 shares as a fourth, counts a context the more, the oftener it was seen.
 """
 
@@ -33,7 +34,8 @@ _CLASS, _CONTEXT = np.uint64(5), np.uint64(10)  # low bits of a feature key: mem
 _END = np.uint64(0x5851F42D4C957F2D)
 _STEPS = 8
 _DECAY = 0.1  # pulls weights to 0, so what was seen once counts less than what was seen often
-_TRUST = (2.0, 1.0, 8.0)  # the preceding word, the one before, and the two together, against 0.1 for the corpus shares
+KINDS = ("preceding word", "word before the last", "preceding two")
+_TRUST = (2.0, 1.0, 8.0)  # in each of the kinds, against 0.1 for the corpus shares
 _SCALE, _LEVELS = 16, 16  # a prediction travels as a whole number: -log2 of it in 1/16, and how often its context was seen
 _SPARE = 7  # bits by which contexts have shorter hashes than words: about one in 25 shares its weights
 
@@ -53,23 +55,24 @@ def _group(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (tokens >> np.uint64(20)).astype(np.int64) % CLASSES, (tokens >> np.uint64(40)).astype(np.int64) % MEMBERS
 
 
-def _contexts(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the preceding word, the preceding two, and the word before the last; a document starts with none."""
+def _context(tokens: np.ndarray, first: np.ndarray, kind: int) -> np.ndarray:
+    """Hashes of what stands before every token, for one of `KINDS`; a document starts with nothing before it."""
     one = np.concatenate([[np.uint64(0)], tokens[:-1]])
     one[first[:-1]] = 0
+    if KINDS[kind] == "preceding word":
+        return packed.mix(one + np.uint64(1))
     two = np.concatenate([[np.uint64(0)], one[:-1]])
     two[first[:-1]] = 0
-    return packed.mix(one + np.uint64(1)), packed.mix(one * np.uint64(3) + two), packed.mix(two + np.uint64(2))
+    return packed.mix(two + np.uint64(2) if KINDS[kind] == "word before the last" else one * np.uint64(3) + two)
 
 
-def features(tokens: np.ndarray, first: np.ndarray, bits: int) -> np.ndarray:
-    """Feature keys of every token, one row for each kind of context: `bits` bits of the context's hash, then the outcome.
+def features(tokens: np.ndarray, first: np.ndarray, bits: int, kind: int) -> np.ndarray:
+    """The feature key of every token for one kind of context: `bits` bits of the context's hash, then the outcome.
 
     The key fills the upper bits of its number and leaves the rest 0, so sorted keys have short differences.
     """
-    one, pair, skip = _contexts(tokens, first)
     classes, members = _group(tokens)
-    context = np.stack([one, skip, pair]) >> np.uint64(64 - bits)
+    context = _context(tokens, first, kind) >> np.uint64(64 - bits)
     return (context << _CONTEXT | ((classes << 5) | members).astype(np.uint64)) << np.uint64(54 - bits)
 
 
@@ -173,14 +176,19 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
     by_class = share.sum(axis=1)
     by_member = share / by_class[:, None]
 
-    def ask_features(block: Block):
-        tokens, first = tokens_of(block)
-        keys, used = features(tokens, first, bits).ravel(), np.tile(np.repeat(_used(block, held_out), np.diff(first)), 3)
-        at, place, _ = packed.distinct(keys)
-        yield packed.question(block.block, keys[at], np.bincount(place[used], minlength=len(at)).astype(np.uint32), 4 * ranges)
+    def train(kind: int) -> DataFrame:
+        def ask_features(block: Block):
+            tokens, first = tokens_of(block)
+            keys, used = features(tokens, first, bits, kind), np.repeat(_used(block, held_out), np.diff(first))
+            at, place, _ = packed.distinct(keys)
+            yield packed.question(block.block, keys[at], np.bincount(place[used], minlength=len(at)).astype(np.uint32), 2 * ranges)
+
+        asked = packed.each_block(store, packed.QUESTION, ask_features)
+        return packed.keep(packed.answer(asked, "u4", lambda keys, n: fit(keys, n, by_class, by_member, bits)))
 
-    told = packed.answer(packed.each_block(store, packed.QUESTION, ask_features), "u4", lambda keys, n: fit(keys, n, by_class, by_member, bits))
-    answers = counts.unionByName(packed.keep(told).withColumn("range", F.col("range") + ranges))
+    answers = counts
+    for kind in range(len(KINDS)):
+        answers = answers.unionByName(train(kind).withColumn("range", F.col("range") + (1 + 2 * kind) * ranges))
     packed.free_shuffles(store.spark)
 
     def score(block: Block, values: np.ndarray):
@@ -191,8 +199,12 @@ def score_texts(documents: DataFrame, held_out) -> DataFrame:
         base = np.log10((count + 1) / places)
         classes, members = _group(tokens)
         inside = np.log((count + 1) / np.maximum(mass[classes, members], 1))
-        about = values[len(words) :][packed.distinct(features(tokens, first, bits).ravel())[1]].reshape(3, -1)
-        groups = combine(about, share[classes, members])
+        about, at = [], len(words)
+        for kind in range(len(KINDS)):
+            kept, place, _ = packed.distinct(features(tokens, first, bits, kind))
+            about.append(values[at : at + len(kept)][place])
+            at += len(kept)
+        groups = combine(np.stack(about), share[classes, members])
         known = (inside + np.log(groups) + np.log1p(-1 / places)) / np.log(10)
         starts = first[:-1]
         yield pa.RecordBatch.from_pydict({
