@@ -10,7 +10,9 @@ Equal sets are one class, compared once. Within a band, members are first
 compared with one member each band draws anew, so a group of thousands of near
 copies costs a few comparisons per document. Members of a band that are still
 in different components afterwards are compared with each other, so no link
-between components is lost to that shortcut.
+between components is lost to that shortcut. In bands of more than `CROWD`
+members, such as pages made from one template, only those are compared that
+share one of their rarest shingles; all others are too far apart to be linked.
 """
 
 from __future__ import annotations
@@ -22,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm import packed
+from strata.llm import overlaps, packed
 from strata.llm.batches import one_row_each, row_groups, utf8
 
 BANDS, ROWS = 24, 4
 BITS = 4
+CROWD = 64
 _HASHES = BANDS * ROWS
 _SLACK = 0.2  # how far below the threshold an estimate may lie: five standard errors
 _PIECE = 1 << 19
@@ -174,18 +177,20 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     # Candidates grow with the corpus, so they are never broadcast: the plan is the same at every size.
     sets = packed.keep(full_sets(texts.hint("merge").join(bits.select("doc_id"), "doc_id", "left_semi"), width))
     links = packed.keep(confirm(pairs, sets, percent))
-    while True:
-        found = packed.keep(components(bits.select(F.col("doc_id").alias("id")), links))
-        placed = crowded.select("band", "id").join(found, "id")
-        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        placed = packed.keep(placed.join(mixed.select("band"), "band", "left_semi"))
-        other = placed.toDF("other", "band", "other_component")
-        apart = placed.join(other, "band").where("component < other_component").select(*ordered("id", "other"))
-        untried = packed.keep(plausible(apart).join(pairs, ["a", "b"], "left_anti"))
-        more = packed.keep(confirm(untried, sets, percent))
-        if not more.limit(1).count():
-            break
-        pairs, links = pairs.union(untried), links.union(more)
+    nodes = bits.select(F.col("doc_id").alias("id"))
+    found = packed.keep(components(nodes, links))
+    placed = crowded.select("band", "id").join(found, "id")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+    placed = packed.keep(placed.join(mixed.where("low < high").select("band", "size"), "band").select("id", "band", "component", "size"))
+    few, many = placed.where(F.col("size") <= CROWD).drop("size"), placed.where(F.col("size") > CROWD).select("id", "component").distinct()
+    other = few.toDF("other", "band", "other_component")
+    apart = few.join(other, "band").where("component < other_component").select(*ordered("id", "other"))
+    if not many.isEmpty():
+        apart = apart.union(overlaps.overlapping(packed.keep(many.join(sets.withColumnRenamed("doc_id", "id"), "id")), percent))
+    untried = packed.keep(plausible(apart).join(pairs, ["a", "b"], "left_anti"))
+    more = packed.keep(confirm(untried, sets, percent))
+    if not more.isEmpty():
+        found = packed.keep(components(nodes, links.union(more)))
 
     return (
         sketches.select("doc_id", "n_shingles", "digest")
