@@ -182,7 +182,8 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     placed = crowded.select("band", "id").join(found, "id")
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
     placed = packed.keep(placed.join(mixed.where("low < high").select("band", "size"), "band").select("id", "band", "component", "size"))
-    few, many = placed.where(F.col("size") <= CROWD).drop("size"), placed.where(F.col("size") > CROWD).select("id", "component").distinct()
+    few = placed.where(F.col("size") <= CROWD).drop("size")
+    many = placed.where(F.col("size") > CROWD).groupBy("id", "component").agg(F.collect_set("band").alias("bands"))
     other = few.toDF("other", "band", "other_component")
     apart = few.join(other, "band").where("component < other_component").select(*ordered("id", "other"))
     if not many.isEmpty():

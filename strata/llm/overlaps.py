@@ -69,10 +69,10 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
 
 
 def overlapping(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (`a` < `b`) that hold all those whose sets overlap by `percent` of their union, and few others.
+    """Pairs (`a` < `b`) that share a band and hold all those whose sets overlap by `percent` of their union, and few others.
 
-    `sets` has `id`, `component` and `shingles` (packed distinct 64-bit hashes, at least one). Pairs within
-    a component are left out. An empty table gives no pairs.
+    `sets` has `id`, `component`, `bands` (an array) and `shingles` (packed distinct 64-bit hashes, at least one).
+    Pairs within a component are left out. An empty table gives no pairs.
     """
     ranks = _frequencies(sets)
 
@@ -97,7 +97,8 @@ def overlapping(sets: DataFrame, percent: int) -> DataFrame:
     rare = packed.keep(sets.select("id", "component", "shingles").mapInArrow(run, "key bigint, side tinyint, id bigint, component bigint"))
     # Most rare elements stand in one component only; they go before the join.
     mixed = rare.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rare = packed.keep(rare.join(mixed.select("key"), "key", "left_semi"))
-    other = rare.toDF("key", "other_side", "other", "other_component")
-    pairs = rare.join(other, "key").where("component < other_component AND side = -other_side")
+    rare = rare.join(mixed.select("key"), "key", "left_semi").join(sets.select("id", "bands"), "id")
+    rare = packed.keep(rare.select("key", "side", "id", "component", "bands"))
+    other = rare.toDF("key", "other_side", "other", "other_component", "other_bands")
+    pairs = rare.join(other, "key").where("component < other_component AND side = -other_side AND arrays_overlap(bands, other_bands)")
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()

@@ -35,8 +35,8 @@ def test_every_overlapping_pair_is_found_and_few_others(spark):
             sets.append(np.concatenate([frequent, own, draw.integers(0, 1 << 63, 48, dtype=np.uint64)]))
     sets += [draw.integers(0, 1 << 63, 1, dtype=np.uint64)] * 2 + [frequent[:5], frequent[:4]]
     members = [frozenset(s.tolist()) for s in sets]
-    rows = [(i, i, bytearray(np.unique(s).tobytes())) for i, s in enumerate(sets)]
-    frame = spark.createDataFrame(rows, "id bigint, component bigint, shingles binary").repartition(3)
+    rows = [(i, i, [7], bytearray(np.unique(s).tobytes())) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "id bigint, component bigint, bands array<bigint>, shingles binary").repartition(3)
     found = {(r["a"], r["b"]) for r in overlaps.overlapping(frame, 80).collect()}
     wanted = {(a, b) for b in range(len(sets)) for a in range(b) if alike(members[a], members[b])}
     assert len(wanted) > 50 and wanted <= found
