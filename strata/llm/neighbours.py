@@ -12,7 +12,8 @@ copies costs a few comparisons per document. Members of a band that are still
 in different components afterwards are compared with each other, so no link
 between components is lost to that shortcut. In bands of more than `CROWD`
 members, such as pages made from one template, only those are compared that
-share one of their rarest shingles; all others are too far apart to be linked.
+share one of their rarest shingles and differ in few bits of a bitmap of all; all
+others are too far apart to be linked.
 """
 
 from __future__ import annotations
@@ -183,7 +184,7 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
     placed = packed.keep(placed.join(mixed.where("low < high").select("band", "size"), "band").select("id", "band", "component", "size"))
     few = placed.where(F.col("size") <= CROWD).drop("size")
-    many = placed.where(F.col("size") > CROWD).groupBy("id", "component").agg(F.collect_set("band").alias("bands"))
+    many = placed.where(F.col("size") > CROWD).select("id", "component").distinct()
     other = few.toDF("other", "band", "other_component")
     apart = few.join(other, "band").where("component < other_component").select(*ordered("id", "other"))
     if not many.isEmpty():

@@ -9,13 +9,19 @@ their number. No pair that overlaps enough is missed.
 How many elements must be common depends on both sizes. So sets are dealt into
 strata of sizes within 5% of each other, and a set takes as few elements for each
 stratum as the sizes there allow.
+
+Near copies of one text do share rare elements, though many pairs of them differ a
+little too much. So every set also carries a bitmap of the parity of its elements'
+hashes. Two bitmaps differ in no more bits than their sets differ in elements:
+pairs whose bitmaps differ too much are dropped inside the join, and none that
+overlaps enough is.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import packed
@@ -24,6 +30,7 @@ from strata.llm.batches import utf8
 _CELL_BITS = 16  # elements are counted by the upper bits of their hash, so the counts have a fixed size
 _LOW = np.uint64((1 << (64 - _CELL_BITS)) - 1)
 _SHIFT = np.uint64(64 - _CELL_BITS)
+_WORDS = 32  # 64-bit words of a bitmap
 
 
 def _strata() -> np.ndarray:
@@ -68,10 +75,34 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
     return ranks
 
 
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """The `size` of every set and its `bitmap`: a bit is set if an odd number of elements falls on it."""
+
+    def run(batches):
+        for batch in batches:
+            sizes, maps = [], []
+            for value in batch.column("shingles"):
+                elements = np.frombuffer(value.as_py(), np.uint64)
+                bits = packed.mix(elements) & np.uint64(64 * _WORDS - 1)
+                odd = np.bincount(bits.astype(np.int64), minlength=64 * _WORDS) & 1
+                sizes.append(len(elements))
+                maps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(maps, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "bitmap"])
+
+    return sets.select("id", "shingles").mapInArrow(run, "id bigint, size bigint, bitmap array<bigint>")
+
+
+def _close(percent: int) -> Column:
+    """Whether the bitmaps of two sides allow an overlap of `percent` of the union."""
+    differ = sum((F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other_bitmap")[i])) for i in range(_WORDS)), F.lit(0))
+    return differ * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+
+
 def overlapping(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (`a` < `b`) that share a band and hold all those whose sets overlap by `percent` of their union, and few others.
+    """Pairs (`a` < `b`) that hold all those whose sets overlap by `percent` of their union, and few others.
 
-    `sets` has `id`, `component`, `bands` (an array) and `shingles` (packed distinct 64-bit hashes, at least one).
+    `sets` has `id`, `component` and `shingles` (packed distinct 64-bit hashes, at least one).
     Pairs within a component are left out. An empty table gives no pairs.
     """
     ranks = _frequencies(sets)
@@ -95,10 +126,12 @@ def overlapping(sets: DataFrame, percent: int) -> DataFrame:
             )
 
     rare = packed.keep(sets.select("id", "component", "shingles").mapInArrow(run, "key bigint, side tinyint, id bigint, component bigint"))
-    # Most rare elements stand in one component only; they go before the join.
-    mixed = rare.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rare = rare.join(mixed.select("key"), "key", "left_semi").join(sets.select("id", "bands"), "id")
-    rare = packed.keep(rare.select("key", "side", "id", "component", "bands"))
-    other = rare.toDF("key", "other_side", "other", "other_component", "other_bands")
-    pairs = rare.join(other, "key").where("component < other_component AND side = -other_side AND arrays_overlap(bands, other_bands)")
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    # Most rare elements stand in one component only; they go before the join. Where one component holds most
+    # sets of an element, its members are compared with the sets outside it, not with each other.
+    counted = rare.groupBy("key", "component").agg(F.count("*").alias("n"))
+    mixed = counted.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("kinds"))
+    rare = packed.keep(rare.join(mixed.where("kinds > 1").select("key", "main"), "key").join(_bitmaps(sets), "id"))
+    columns = ["id", "component", "side", "size", "bitmap"]
+    other = rare.select("key", *(F.col(c).alias(f"other_{c}") for c in columns))
+    pairs = rare.where("component != main").join(other, "key").where("component != other_component AND side = -other_side").where(_close(percent))
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()

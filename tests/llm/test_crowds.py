@@ -35,8 +35,8 @@ def test_every_overlapping_pair_is_found_and_few_others(spark):
             sets.append(np.concatenate([frequent, own, draw.integers(0, 1 << 63, 48, dtype=np.uint64)]))
     sets += [draw.integers(0, 1 << 63, 1, dtype=np.uint64)] * 2 + [frequent[:5], frequent[:4]]
     members = [frozenset(s.tolist()) for s in sets]
-    rows = [(i, i, [7], bytearray(np.unique(s).tobytes())) for i, s in enumerate(sets)]
-    frame = spark.createDataFrame(rows, "id bigint, component bigint, bands array<bigint>, shingles binary").repartition(3)
+    rows = [(i, i, bytearray(np.unique(s).tobytes())) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "id bigint, component bigint, shingles binary").repartition(3)
     found = {(r["a"], r["b"]) for r in overlaps.overlapping(frame, 80).collect()}
     wanted = {(a, b) for b in range(len(sets)) for a in range(b) if alike(members[a], members[b])}
     assert len(wanted) > 50 and wanted <= found
@@ -44,6 +44,25 @@ def test_every_overlapping_pair_is_found_and_few_others(spark):
     assert overlaps.overlapping(frame.where("id < 0"), 80).count() == 0
 
 
+def test_near_copies_just_below_the_border_make_few_pairs(spark):
+    draw = np.random.default_rng(6)
+    base = draw.integers(0, 1 << 63, 150, dtype=np.uint64)
+    sets = []
+    for i in range(500):
+        copy = base.copy()
+        changed = draw.choice(150, 4 if i % 50 == 0 else 11, replace=False)
+        copy[changed] = draw.integers(0, 1 << 63, len(changed), dtype=np.uint64)
+        sets.append(copy)
+    members = [frozenset(s.tolist()) for s in sets]
+    # The first half is one component; pairs inside it are known already.
+    rows = [(i, max(0, i - 249), bytearray(np.unique(s).tobytes())) for i, s in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "id bigint, component bigint, shingles binary").repartition(3)
+    found = {(r["a"], r["b"]) for r in overlaps.overlapping(frame, 80).collect()}
+    wanted = {(a, b) for b in range(250, len(sets)) for a in range(b) if alike(members[a], members[b])}
+    assert len(wanted) > 50 and wanted <= found
+    assert len(found) < 1.2 * len(wanted)
+
+
 def test_groups_among_pages_of_one_template(spark):
     draw = random.Random(8)
     template = [f"t{i}" for i in range(200)]
