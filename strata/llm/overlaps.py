@@ -56,8 +56,8 @@ def partners(size: int, percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _frequencies(sets: DataFrame) -> np.ndarray:
-    """The rank of every cell of elements, rarest first."""
+def _frequencies(sets: DataFrame) -> tuple[np.ndarray, np.uint64]:
+    """The rank of every cell of elements, rarest first, and the first rank of cells that hold more than one element."""
 
     def run(batches):
         cells = np.zeros(1 << _CELL_BITS, np.int64)
@@ -72,7 +72,7 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
         counts[row["cell"]] = row["n"]
     ranks = np.empty(len(counts), np.uint64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
-    return ranks
+    return ranks, np.uint64(np.count_nonzero(counts <= 1))
 
 
 def _bitmaps(sets: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def overlapping(sets: DataFrame, percent: int) -> DataFrame:
     `sets` has `id`, `component` and `shingles` (packed distinct 64-bit hashes, at least one).
     Pairs within a component are left out. An empty table gives no pairs.
     """
-    ranks = _frequencies(sets)
+    ranks, several = _frequencies(sets)
 
     def run(batches):
         for batch in batches:
@@ -113,12 +113,13 @@ def overlapping(sets: DataFrame, percent: int) -> DataFrame:
             for row, value in enumerate(batch.column("shingles")):
                 elements = np.frombuffer(value.as_py(), np.uint64)
                 ordered = np.sort(ranks[(elements >> _SHIFT).astype(np.int64)] << _SHIFT | elements & _LOW)
+                alone = int(np.searchsorted(ordered >> _SHIFT, several))  # so many stand in no other set
                 own = int(np.searchsorted(_BORDERS, len(elements), "right")) - 1
                 for stratum, length in partners(len(elements), percent):
                     both = np.uint64(min(own, stratum) << 20 | max(own, stratum))
-                    keys.append(packed.mix(packed.mix(ordered[:length]) + both))
-                    sides.append(np.full(length, np.sign(own - stratum), np.int8))
-                    rows.append(np.full(length, row))
+                    keys.append(packed.mix(packed.mix(ordered[alone:length]) + both))
+                    sides.append(np.full(len(keys[-1]), np.sign(own - stratum), np.int8))
+                    rows.append(np.full(len(keys[-1]), row))
             at = pa.array(np.concatenate(rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(sides)), batch.column("id").take(at), batch.column("component").take(at)],
