@@ -78,11 +78,11 @@ class CharacterMap:
 class Encoder:
     """Encodes texts exactly as the sentencepiece library does with the same model, and adds byte spans."""
 
-    def __init__(self, model_path: str):
+    def __init__(self, model: bytes):
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
 
-        self.library = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         spec = sentencepiece_model_pb2.ModelProto()
         spec.ParseFromString(self.library.serialized_model_proto())
         rules = spec.normalizer_spec
@@ -164,14 +164,17 @@ def encode_documents(documents: DataFrame, model_path: str, text: str = "text")
     """Add `ids`, `starts`, `ends` (byte spans) and `decoded` to every document; a null text is empty.
 
     Existing columns of these names are replaced. `decoded` is the library's
-    decoding of all ids at once.
+    decoding of all ids at once. The model is read here and sent to the tasks, so
+    its file need not exist on the executors.
     """
+    with open(model_path, "rb") as file:
+        model = file.read()
     out = ["ids", "starts", "ends", "decoded"]
     kept = documents.drop(*out)
     schema = with_fields(kept, "ids array<int>, starts array<int>, ends array<int>, decoded string")
 
     def run(batches):
-        encoder = Encoder(model_path)
+        encoder = Encoder(model)
         for batch in batches:
             for low in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(low, _ROWS)

@@ -120,6 +120,16 @@ def test_encoding_equals_the_library_and_spans_cover_the_text(documents, nothing
     assert pieces.encode_documents(nothing, path).count() == 0
 
 
+def test_encoding_tasks_need_no_model_file(documents, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    copy = tmp_path / "copy.model"
+    with open(path, "rb") as file:
+        copy.write_bytes(file.read())
+    encoded = pieces.encode_documents(documents, str(copy))
+    copy.write_bytes(b"")  # as on a machine that doesn't have the model
+    assert encoded.exceptAll(pieces.encode_documents(documents, path)).count() == 0
+
+
 def test_character_map_equals_the_library():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
