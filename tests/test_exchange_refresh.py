@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,16 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     assert back.collect() == df.collect()
 
 
+def test_an_append_reads_its_own_delivery_only(spark, small_dir, monkeypatch):
+    read, append = [], refresh.append_delivery
+    monkeypatch.setattr(refresh, "append_delivery", lambda rows, path: (read.append(rows._jdf.queryExecution().executedPlan().toString()), append(rows, path)))
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    few = marketing.landed_records(spark, small_dir).where(F.col("ingested_at") < F.lit(start + dt.timedelta(days=4)))
+    monkeypatch.setattr(refresh, "landed_records", lambda *_: few)
+    same_multiset(refresh.bronze_append(spark, small_dir), few.select(*LANDED_COLUMNS))
+    assert len(read) > 1 and all("PartitionFilters: [isnotnull(delivery" in plan for plan in read)
+
+
 def test_bronze_append(spark, small_dir):
     same_multiset(refresh.bronze_append(spark, small_dir), marketing.landed_records(spark, small_dir).select(*LANDED_COLUMNS))
 
