@@ -134,3 +134,12 @@ def test_arriving_extract_files(spark, tmp_path):
 
     records.run_until_drained(files.writeStream.foreachBatch(keep).option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     assert out == {("marketing/a.csv", 1): '"age";"job"\r', ("marketing/a.csv", 2): "30;x\r", ("marketing/a.csv", 3): "\r"}
+
+
+def test_a_file_is_split_once_and_keeps_its_blank_lines(spark):
+    files = spark.createDataFrame([("a", "x\n\ny\n"), ("b", "\n"), ("c", "x\ny"), ("d", ""), ("e", None), ("f", "x\n\n")], "source_file string, text string")
+    lines = stream_extracts.file_lines(files)
+    assert sorted(map(tuple, lines.collect())) == [
+        ("a", 1, "x"), ("a", 2, ""), ("a", 3, "y"), ("b", 1, ""), ("c", 1, "x"), ("c", 2, "y"), ("f", 1, "x"), ("f", 2, "")
+    ]
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
