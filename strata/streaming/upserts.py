@@ -28,10 +28,11 @@ WINDOW_SCHEMA = "window_start timestamp, type string, txn_count bigint, total_am
 class KeyedTable:
     """One row per key, kept as a compacted base version plus one delta per micro-batch.
 
-    A micro-batch writes only its own rows, already reduced by `reduce`, as
-    a delta named by its batch id (a replayed batch replaces its delta).
-    Reading reduces the base together with the deltas newer than it; every
-    `compact_every` batches that result becomes the next base version. The
+    A micro-batch writes only its own rows, as they are, as a delta named by
+    its batch id (a replayed batch replaces its delta). Reading reduces the
+    base together with the deltas newer than it, or returns the base alone if
+    there are none; every `compact_every` batches the result becomes the next
+    base version. So a row is shuffled once, when it enters the base. The
     reduction must be associative, commutative and idempotent (the latest
     arrival wins), so the table does not depend on how messages were split
     into batches, and a batch costs time in proportion to its own size.
@@ -66,10 +67,12 @@ class KeyedTable:
     def read(self, upto: int | None = None) -> DataFrame:
         base, merged_upto = self._base()
         deltas = self._deltas(merged_upto, upto)
-        return self.reduce(deltas if base is None else base.unionByName(deltas))
+        if base is None:
+            return self.reduce(deltas)
+        return base if deltas.isEmpty() else self.reduce(base.unionByName(deltas))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.reduce(batch).write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.deltas_path}/batch_id={batch_id}")
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 

@@ -76,6 +76,16 @@ def test_keyed_table_replay_and_compaction(spark, small_dir, tmp_path):
     assert table.base.head()[0] == 2
 
 
+def test_a_compacted_table_is_read_without_a_shuffle(spark, small_dir, tmp_path):
+    messages = spark.read.parquet(f"{small_dir}/transactions.parquet")
+    table = upserts.transaction_table(spark, str(tmp_path / "t"), compact_every=2)
+    for i, part in enumerate(messages.randomSplit([0.5, 0.5], seed=1)):
+        table.write_batch(part, i)
+    got, want = table.read(), txn.latest_transactions(messages)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_daily_windows_drop_late_and_emit_once(spark, tmp_path):
     # Messages made up for the test: one on time, one 3 days late, one corrected.
     rows = [
