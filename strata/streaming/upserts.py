@@ -141,17 +141,20 @@ def daily_type_totals(current: DataFrame) -> DataFrame:
 class DailyWindows:
     """Daily per-type totals from a message stream, emitting each day once it can no longer change.
 
-    Accepted messages are folded into a keyed table, one for each transaction and arrival
-    time: which one counts depends on the days that had closed when each arrived.
-    The stream's progress is the latest arrival seen; a day is final when
-    that passes the day's end plus the allowed lateness, and each final day
-    is emitted once to the output, keyed by the micro-batch that closed it.
+    The stream's progress is the latest arrival seen; a day is final when that passes the
+    day's end plus the allowed lateness, and is emitted once, keyed by the micro-batch that
+    closed it. Messages come in order of arrival.
+
+    A batch stores the message that counts for each transaction it leaves open or closes.
+    The next one takes up the open ones together with its own messages, and leaves out
+    transactions that were counted in a day that has closed. So a batch works on new and
+    open messages; of all older ones it reads the ids only.
     """
 
     def __init__(self, spark: SparkSession, root: str, lateness_micros: int = LATE_WINDOW_MICROS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = KeyedTable(spark, f"{self.root}/messages", one_per_arrival, TRANSACTION_SCHEMA)
+        self.counted = VersionedTable(spark, f"{self.root}/counted")
         self.output_path = f"{self.root}/windows"
         self.lateness = lateness_micros
 
@@ -165,27 +168,41 @@ class DailyWindows:
             out = out.where(F.col("closed_by") != F.lit(except_batch))
         return out.drop("closed_by")
 
-    def _emit(self, batch_id: int, progress_micros: int | None) -> None:
-        totals = daily_type_totals(final_messages(self.state.read(), self.lateness))
+    def _stored(self, before: int | None = None) -> list[str]:
+        """Where earlier batches stored their messages, in order; of a batch that was redone, the last version."""
+        log = sorted((r["version"], int(r["applied"]), r["path"]) for r in self.counted.log().collect())
+        paths = {batch: path for _, batch, path in log if before is None or batch < before}
+        return [paths[batch] for batch in sorted(paths)]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = TRANSACTION_SCHEMA + ", closed boolean"
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _emit(self, batch_id: int, final: DataFrame) -> None:
         done = self.emitted(except_batch=batch_id).select("window_start").distinct()
-        ready = totals.join(done, "window_start", "left_anti")
-        if progress_micros is not None:
-            closes = F.unix_micros("window_start") + F.lit(MICROS_PER_DAY + self.lateness)
-            ready = ready.where(closes < F.lit(progress_micros))
+        ready = daily_type_totals(final).join(done, "window_start", "left_anti")
         ready.write.mode("overwrite").parquet(f"{self.output_path}/closed_by={batch_id}")
 
-    def query(self, messages: DataFrame, checkpoint: str) -> StreamingQuery:
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            self.state.write_batch(accepted(batch.select(*TRANSACTION_COLUMNS), self.lateness), batch_id)
-            progress = batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-            if progress is not None:
-                self._emit(batch_id, progress)
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        progress = batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+        if progress is None:
+            return
+        stored = self._stored(before=batch_id)
+        waiting = self._read(stored[-1:]).where("NOT closed").drop("closed")
+        settled = self._read(stored).where("closed").select("transaction_id")
+        messages = waiting.unionByName(accepted(batch.select(*TRANSACTION_COLUMNS), self.lateness))
+        # Ids grow with the stream, so they are never broadcast; all later steps keep this partitioning.
+        messages = messages.join(settled.hint("merge"), "transaction_id", "left_anti")
+        current = final_messages(one_per_arrival(messages), self.lateness)
+        kept = self.counted.commit(current.withColumn("closed", _closes(self.lateness) < F.lit(progress)), str(batch_id))
+        self._emit(batch_id, kept.where("closed"))
 
-        return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
+    def query(self, messages: DataFrame, checkpoint: str) -> StreamingQuery:
+        return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._apply).trigger(availableNow=True).start()
 
     def close(self) -> DataFrame:
         """At the end of the input every day is final: emit the rest and return all emitted windows."""
-        self._emit(-1, None)
+        self._emit(-1, self._read(self._stored()[-1:]).where("NOT closed"))
         return self.emitted()
 
 

@@ -109,6 +109,8 @@ def test_daily_windows_drop_late_and_emit_once(spark, tmp_path):
     records.run_until_drained(windows.query(records.file_stream(spark, landing, df.schema), ckpt))
     land(df.where("ingested_at >= '2024-03-04'"), landing, "wave1", str(tmp_path))
     records.run_until_drained(windows.query(records.file_stream(spark, landing, df.schema), ckpt))
+    # The second batch stores its own transaction and none of those whose days had closed or that came too late.
+    assert [r.transaction_id for r in spark.read.parquet(windows.counted.head()[1]).where("NOT closed").collect()] == [4]
     out = {(r.window_start.day, r.type): (r.txn_count, r.total_amount) for r in windows.close().collect()}
     assert out == {(1, "deposit"): (1, 5.0), (2, "payment"): (1, 2.0), (9, "fee"): (1, 3.0), (2, "rev"): (1, 4.5), (1, "move"): (1, 6.0)}
 
