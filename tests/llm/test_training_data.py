@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import archive, contamination, fingerprints, language, maxent, neighbours, pieces, quality, repeats, suffixes
+from strata.llm import archive, contamination, fingerprints, language, maxent, neighbours, pieces, quality, queries, repeats, suffixes
 
 SCHEMA = "doc_id bigint, text string, lang string, block string, range string, ids string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -130,6 +130,13 @@ def test_encoding_tasks_need_no_model_file(documents, tmp_path):
     assert encoded.exceptAll(pieces.encode_documents(documents, path)).count() == 0
 
 
+def test_documents_without_text_are_encoded_as_empty(spark, tmp_path):
+    rows = [(1, None), (2, ""), (3, "two words")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: (r["n_tokens"], r["ids_sha256"], r["covered_bytes"]) for r in queries.encoded_documents(spark, str(tmp_path)).collect()}
+    assert got[1] == got[2] == (0, hashlib.sha256(b"").hexdigest(), 0) and got[3][0] > 0 and got[3][2] == 9
+
+
 def test_character_map_equals_the_library():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
