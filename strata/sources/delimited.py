@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from strata.functions.text import strip_spaces
 from strata.schema import EXTRACT_HEADER, INTEGER_COLUMNS, RECORD_COLUMNS
+from strata.sources.tables import fresh_location
 
 _COMMON = {
     "quote": '"',
@@ -95,7 +96,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     # At most one row for each part of a file, so these are few.
     inside = quotes.withColumn("inside", F.sum("quotes").over(before) % 2 == 1).where("inside").drop("quotes")
     parts = lines.join(F.broadcast(inside), ["file", "start"], "left").select("file", "start", F.coalesce("inside", F.lit(False)).alias("inside"), "line")
-    cut = parts.mapInArrow(_cut, "file string, start bigint, kind int, is_first boolean, record string")
+    # Readers take the records several times, for headers, whole records and crossing ones, so they are cut once and stored.
+    stored = fresh_location(spark, "delimited-records")
+    parts.mapInArrow(_cut, "file string, start bigint, kind int, is_first boolean, record string").write.parquet(stored)
+    cut = spark.read.parquet(stored)
     order = Window.partitionBy("file").orderBy("start", "kind")
     crossing = cut.where(F.col("kind") != _WHOLE).withColumn("number", F.sum((F.col("kind") == _HEAD).cast("int")).over(order))
     pieces = F.sort_array(F.collect_list(F.struct("start", "kind", "record")))
@@ -129,10 +133,12 @@ def read_extract_files(spark: SparkSession, path: str, sep: str = ";") -> DataFr
     U+0020. Empty fields, quoted or not, are NULL.
     """
     schema = ", ".join(f"field{i} string" for i in range(len(EXTRACT_HEADER)))
-    rows = read_records(spark, path).select("file", _parsed("record", schema, sep).alias("row"))
-    lines = rows.select("file", F.array(*[f"row.field{i}" for i in range(len(EXTRACT_HEADER))]).alias("fields"))
+    # Every header holds this name, so few other records have their fields compared with all names.
+    likely = F.lower("record").contains(max(EXTRACT_HEADER, key=len))
+    rows = read_records(spark, path).select("file", likely.alias("likely"), _parsed("record", schema, sep).alias("row"))
+    lines = rows.select("file", "likely", F.array(*[f"row.field{i}" for i in range(len(EXTRACT_HEADER))]).alias("fields"))
     names = F.transform("fields", lambda name: F.lower(name))
-    is_header = F.coalesce(F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(EXTRACT_HEADER)]), F.lit(False))
+    is_header = F.col("likely") & F.coalesce(F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(EXTRACT_HEADER)]), F.lit(False))
     headers = lines.where(is_header).groupBy("file").agg(F.max(names).alias("names"))
     known = F.coalesce("names", F.raise_error(F.concat(F.lit("header doesn't name the record columns: "), "file")).cast("array<string>"))
     rows = lines.where(~is_header).join(headers, "file", "left").select("file", "fields", known.alias("names"))

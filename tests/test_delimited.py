@@ -45,3 +45,10 @@ def test_a_record_that_does_not_fit_fails(spark, tmp_path):
     (tmp_path / "in.csv").write_text("n;a\n1;x\nno number;y\n")
     with pytest.raises(Exception):
         delimited.read_delimited(spark, str(tmp_path), spark.createDataFrame([], "n int, a string").schema).collect()
+
+
+def test_records_are_cut_once_for_all_readers(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('n;a\n1;"x\ny"\n2;z\n')
+    records = delimited.read_records(spark, str(tmp_path))
+    assert "MapInArrow" not in records._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r["record"] for r in records.collect()) == ['1;"x\ny"', "2;z", "n;a"]
