@@ -8,7 +8,9 @@ their number. No pair that overlaps enough is missed.
 
 How many elements must be common depends on both sizes. So sets are dealt into
 strata of sizes within 5% of each other, and a set takes as few elements for each
-stratum as the sizes there allow.
+stratum as the sizes there allow. Every element is listed once, with the strata it
+counts for. Only those that several components share are then dealt to the strata of
+larger partners, where the larger sets are listed once.
 
 Near copies of one text do share rare elements, though many pairs of them differ a
 little too much. So every set also carries a bitmap of the parity of its elements'
@@ -99,40 +101,58 @@ def _close(percent: int) -> Column:
     return differ * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
 
 
-def overlapping(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (`a` < `b`) that hold all those whose sets overlap by `percent` of their union, and few others.
+def rare_elements(sets: DataFrame, percent: int) -> DataFrame:
+    """The elements of every set that a set overlapping it by `percent` may share first, each once.
 
-    `sets` has `id`, `component` and `shingles` (packed distinct 64-bit hashes, at least one).
-    Pairs within a component are left out. An empty table gives no pairs.
+    `own` is the stratum of the set. The element counts for partners in the strata from `low` to `top`.
     """
     ranks, several = _frequencies(sets)
 
     def run(batches):
         for batch in batches:
-            keys, sides, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int8)], [np.zeros(0, np.int64)]
+            keys, tops, rows, strata = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
             for row, value in enumerate(batch.column("shingles")):
                 elements = np.frombuffer(value.as_py(), np.uint64)
                 ordered = np.sort(ranks[(elements >> _SHIFT).astype(np.int64)] << _SHIFT | elements & _LOW)
                 alone = int(np.searchsorted(ordered >> _SHIFT, several))  # so many stand in no other set
-                own = int(np.searchsorted(_BORDERS, len(elements), "right")) - 1
-                for stratum, length in partners(len(elements), percent):
-                    both = np.uint64(min(own, stratum) << 20 | max(own, stratum))
-                    keys.append(packed.mix(packed.mix(ordered[alone:length]) + both))
-                    sides.append(np.full(len(keys[-1]), np.sign(own - stratum), np.int8))
-                    rows.append(np.full(len(keys[-1]), row))
-            at = pa.array(np.concatenate(rows))
+                found = partners(len(elements), percent)
+                lengths = np.array([length for _, length in found])  # the larger the partner, the fewer
+                places = np.arange(alone, max(alone, lengths[0]))
+                strata.append((int(np.searchsorted(_BORDERS, len(elements), "right")) - 1, found[0][0]))
+                keys.append(ordered[alone : lengths[0]])
+                tops.append(found[0][0] - 1 + np.searchsorted(-lengths, -places, "left"))
+                rows.append(np.full(len(places), row))
+            at = np.concatenate(rows)
+            own, low = np.array(strata, np.int64).reshape(-1, 2)[at].T
+            columns = [np.concatenate(keys).view(np.int64), own, low, np.concatenate(tops)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(sides)), batch.column("id").take(at), batch.column("component").take(at)],
-                ["key", "side", "id", "component"],
+                [batch.column("id").take(pa.array(at)), batch.column("component").take(pa.array(at)), *map(pa.array, columns)],
+                ["id", "component", "key", "own", "low", "top"],
             )
 
-    rare = packed.keep(sets.select("id", "component", "shingles").mapInArrow(run, "key bigint, side tinyint, id bigint, component bigint"))
-    # Most rare elements stand in one component only; they go before the join. Where one component holds most
-    # sets of an element, its members are compared with the sets outside it, not with each other.
+    schema = "id bigint, component bigint, key bigint, own bigint, low bigint, top bigint"
+    return sets.select("id", "component", "shingles").mapInArrow(run, schema)
+
+
+def overlapping(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (`a` < `b`) that hold all those whose sets overlap by `percent` of their union, and few others.
+
+    `sets` has `id`, `component` and `shingles` (packed distinct 64-bit hashes, at least one).
+    Pairs within a component are left out. An empty table gives no pairs.
+    """
+    rare = packed.keep(rare_elements(sets, percent))
+    # Most rare elements stand in one component only; they go before the rest is dealt into strata. Where one component
+    # holds most sets of an element, its members are compared with the sets outside it, not with each other.
     counted = rare.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = counted.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("kinds"))
     rare = packed.keep(rare.join(mixed.where("kinds > 1").select("key", "main"), "key").join(_bitmaps(sets), "id"))
-    columns = ["id", "component", "side", "size", "bitmap"]
-    other = rare.select("key", *(F.col(c).alias(f"other_{c}") for c in columns))
-    pairs = rare.where("component != main").join(other, "key").where("component != other_component AND side = -other_side").where(_close(percent))
-    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+    smaller = rare.where("own <= top").withColumn("stratum", F.explode(F.sequence("own", "top")))
+    columns = ["id", "component", "low", "top", "size", "bitmap"]
+    larger = rare.select("key", "main", F.col("own").alias("stratum"), *(F.col(c).alias(f"other_{c}") for c in columns))
+
+    def close(a: DataFrame, b: DataFrame) -> DataFrame:
+        met = a.join(b.drop("main"), ["key", "stratum"]).where("component != other_component AND own BETWEEN other_low AND other_top")
+        return met.where(_close(percent)).select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
+
+    outside = close(smaller.where("component != main"), larger)
+    return outside.union(close(smaller.where("component = main"), larger.where("other_component != main"))).distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from strata.llm import neighbours, overlaps
 
@@ -63,6 +64,17 @@ def test_near_copies_just_below_the_border_make_few_pairs(spark):
     assert len(found) < 1.2 * len(wanted)
 
 
+def test_rare_elements_are_listed_once_for_partners_of_all_sizes(spark):
+    draw = np.random.default_rng(7)
+    shared = draw.integers(0, 1 << 63, 300, dtype=np.uint64)
+    sizes = [100 + 5 * i for i in range(40)]
+    rows = [(i, i, bytearray(np.sort(shared[:size]).tobytes())) for i, size in enumerate(sizes)]
+    frame = spark.createDataFrame(rows, "id bigint, component bigint, shingles binary").repartition(3)
+    listed = overlaps.rare_elements(frame, 80).groupBy("id").agg(F.count("*").alias("n"), F.countDistinct("key").alias("keys")).collect()
+    assert len(listed) == len(sizes)
+    assert all(r["n"] == r["keys"] <= sizes[r["id"]] // 5 + 1 for r in listed)
+
+
 def test_groups_among_pages_of_one_template(spark):
     draw = random.Random(8)
     template = [f"t{i}" for i in range(200)]
