@@ -136,31 +136,36 @@ def month_restatement(messages: DataFrame) -> DataFrame:
     until the next month in which the transaction was heard of again, so a month's closing state holds it if
     the month it is booked in falls in that span. Everything after the first aggregate works on at most one
     row per transaction and month of arrival.
+
+    Choosing the best message sorts. The messages are shuffled before that, so a task sorts a shuffle partition
+    and not a whole part of a file, however many messages that holds. Times of arrival spread a hot id.
     """
     best = F.min(F.struct(*_choice_order(), "booked_at", "amount")).alias("best")
-    known = messages.groupBy("transaction_id", utc_month_start("ingested_at").alias("known_from")).agg(best)
-    heard_again = F.lead("known_from").over(Window.partitionBy("transaction_id").orderBy("known_from"))
-    states = known.select(
-        "transaction_id", "known_from", heard_again.alias("known_until"),
+    spread = messages.repartition("transaction_id", "ingested_at")
+    known = spread.groupBy("transaction_id", utc_month_start("ingested_at").alias("known_from")).agg(best).select(
+        "transaction_id", "known_from",
         utc_month_start("best.booked_at").alias("month_start"), F.col("best.amount").cast(MONEY).alias("amount"),
     )
+    latest_first = Window.partitionBy("transaction_id").orderBy(F.desc("known_from"))
+    states = known.withColumns({
+        "known_until": F.lag("known_from").over(latest_first),
+        "now": F.first(F.struct("month_start", "amount")).over(latest_first.rowsBetween(Window.unboundedPreceding, 0)),
+    })
     final = F.col("known_until").isNull()
     closed = (F.col("known_from") <= F.col("month_start")) & (final | (F.col("month_start") < F.col("known_until")))
-    compared = states.where(final | closed).groupBy("transaction_id", "month_start").agg(
-        F.max(closed).alias("closed"), F.max(final).alias("final"),
-        F.max(F.when(closed, F.col("amount"))).alias("closed_amount"),
-        F.max(F.when(final, F.col("amount"))).alias("final_amount"),
-    )
-    both = F.col("closed") & F.col("final")
-    then, now = F.coalesce(F.sum("closed_amount"), F.lit(0)), F.coalesce(F.sum("final_amount"), F.lit(0))
+    compared = states.select("month_start", "amount", "now", final.alias("final"), closed.alias("closed")).where("final OR closed")
+    # A transaction has one final state, and at most one closing state in a month.
+    replaced, same_month = F.col("closed") & ~F.col("final"), F.col("now.month_start").eqNullSafe(F.col("month_start"))
+    then = F.coalesce(F.sum(F.when(F.col("closed"), F.col("amount"))), F.lit(0))
+    now = F.coalesce(F.sum(F.when(F.col("final"), F.col("amount"))), F.lit(0))
     return compared.groupBy("month_start").agg(
         count_where(F.col("closed")).alias("closed_count"),
         count_where(F.col("final")).alias("final_count"),
         cents(then).alias("closed_amount"),
         cents(now).alias("final_amount"),
-        count_where(~F.col("closed")).alias("added_count"),
-        count_where(~F.col("final")).alias("removed_count"),
-        count_where(both & ~F.col("closed_amount").eqNullSafe(F.col("final_amount"))).alias("corrected_count"),
+        (count_where(F.col("final") & ~F.col("closed")) - count_where(replaced & same_month)).alias("added_count"),
+        count_where(replaced & ~same_month).alias("removed_count"),
+        count_where(replaced & same_month & ~F.col("amount").eqNullSafe(F.col("now.amount"))).alias("corrected_count"),
         cents(now - then).alias("amount_change"),
     )
 

@@ -153,3 +153,10 @@ def test_departures_match_absent_counts(spark, odd_dir):
     per_date = {r.left_on: r["count"] for r in c.customer_departures(spark, odd_dir).groupBy("left_on").count().collect()}
     absent = {r.snapshot_date: r.absent_keys for r in c.snapshot_diff(spark, odd_dir).collect()}
     assert {d: n for d, n in absent.items() if n} == per_date
+
+
+def test_month_close_restatement_sorts_no_messages_before_they_are_shuffled(spark, odd_dir, capsys):
+    p.month_close_restatement(spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    reading = plan[plan.rindex("Exchange"):]
+    assert "Scan" in reading and "Sort" not in reading
